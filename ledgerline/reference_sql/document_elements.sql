@@ -1,0 +1,42 @@
+-- Document elements, one row per (client row, matching account row, matching
+-- transaction row), flat, with each element's place in its client's order.
+WITH clock AS (
+    SELECT t.*,
+           regexp_full_match(fulltime, '[ \t]*[0-9]{1,9}[ \t]*:[ \t]*[0-9]{1,9}[ \t]*:[ \t]*[0-9]{1,9}[ \t]*') AS ok,
+           string_split(fulltime, ':') AS p,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS bday
+    FROM bank_transactions t
+), tx AS (
+    SELECT *, CASE WHEN ok THEN CAST(regexp_replace(p[1], '[ \t]', '', 'g') AS BIGINT) * 3600
+                                + CAST(regexp_replace(p[2], '[ \t]', '', 'g') AS BIGINT) * 60
+                                + CAST(regexp_replace(p[3], '[ \t]', '', 'g') AS BIGINT) END AS total
+    FROM clock
+), joined AS (
+    SELECT c.client_id, c.acc_id, c.sex, c.fulldate, c.age, c.social, c.first, c.middle, c.last,
+           c.phone, c.email, c.address_1, c.address_2, c.city, c.state, c.zipcode, c.district_id,
+           a.account_id AS a_account_id, a.frequency, a.date AS a_date,
+           tx.account_id AS t_account_id, tx.balance, tx.bank, tx.trans_id, tx.type, tx.operation,
+           tx.amount, tx.k_symbol, tx.date AS t_date,
+           CASE WHEN tx.total IS NOT NULL
+                THEN printf('%02d:%02d:%02d', tx.total // 3600, (tx.total % 3600) // 60, tx.total % 60) END AS repaired,
+           CASE WHEN tx.total < 86400 THEN tx.bday + to_seconds(tx.total) END AS ts
+    FROM bank_clients c
+    LEFT JOIN bank_accounts a ON c.acc_id = a.account_id
+    LEFT JOIN tx ON a.account_id = tx.account_id
+)
+SELECT client_id,
+       CAST(row_number() OVER (
+           PARTITION BY client_id
+           ORDER BY acc_id NULLS FIRST, ts NULLS FIRST, trans_id NULLS FIRST,
+                    sex NULLS FIRST, fulldate NULLS FIRST, age NULLS FIRST, social NULLS FIRST,
+                    first NULLS FIRST, middle NULLS FIRST, last NULLS FIRST, phone NULLS FIRST,
+                    email NULLS FIRST, address_1 NULLS FIRST, address_2 NULLS FIRST, city NULLS FIRST,
+                    state NULLS FIRST, zipcode NULLS FIRST, district_id NULLS FIRST,
+                    a_account_id IS NOT NULL, frequency NULLS FIRST, a_date NULLS FIRST,
+                    t_account_id IS NOT NULL, t_account_id NULLS FIRST, balance NULLS FIRST, bank NULLS FIRST,
+                    type NULLS FIRST, operation NULLS FIRST, amount NULLS FIRST, k_symbol NULLS FIRST,
+                    repaired NULLS FIRST, t_date NULLS FIRST) - 1 AS INTEGER) AS pos,
+       acc_id AS account_id, frequency, a_date AS parsed_date, trans_id, amount, balance,
+       repaired AS transaction_time, ts AS transaction_ts,
+       a_account_id IS NOT NULL AS has_account, t_account_id IS NOT NULL AS has_transaction
+FROM joined
