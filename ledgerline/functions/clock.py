@@ -26,15 +26,29 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def clock_parts(clock: str | Column) -> Column:
+    """``array(h, m, s)`` of a well-formed clock, else null.
+
+    One pattern test and one split per row; the cast drops the spaces and
+    tabs around each part.
+    """
+    c = _col(clock)
+    return F.when(c.rlike(CLOCK_PATTERN), F.transform(F.split(c, ":"), lambda p: p.try_cast("long")))
+
+
 def clock_part(clock: str | Column, index: int) -> Column:
     """Hours (1), minutes (2) or seconds (3) of a well-formed clock, else null."""
-    c = _col(clock)
-    return F.when(c.rlike(CLOCK_PATTERN), F.regexp_extract(c, CLOCK_PATTERN, index).try_cast("long"))
+    return clock_parts(clock)[index - 1]
+
+
+def seconds_of_parts(parts: Column) -> Column:
+    """Total seconds ``3600*h + 60*m + s`` of a clock-parts array."""
+    return parts[0] * 3600 + parts[1] * 60 + parts[2]
 
 
 def clock_seconds(clock: str | Column) -> Column:
     """Total seconds ``3600*h + 60*m + s`` of a well-formed clock, else null."""
-    return clock_part(clock, 1) * 3600 + clock_part(clock, 2) * 60 + clock_part(clock, 3)
+    return seconds_of_parts(clock_parts(clock))
 
 
 def format_clock(total_seconds: Column) -> Column:
@@ -83,15 +97,19 @@ def day_at_seconds(day: Column, seconds: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY + seconds)
 
 
-def transaction_timestamp(date_text: str | Column, clock: str | Column, roll: bool = False) -> Column:
-    """Instant (UTC wall clock) of a business day at a repaired clock.
+def timestamp_at(day: Column, seconds: Column, roll: bool = False) -> Column:
+    """Instant (UTC wall clock) of a day at a number of clock seconds.
 
     By default a clock of 24 hours or more gives null, as parsing the text
     ``yyyy-MM-dd HH:mm:ss`` would. With ``roll`` the surplus rolls into the
     following days instead.
     """
-    seconds = clock_seconds(clock)
-    ts = day_at_seconds(business_day(date_text), seconds)
+    ts = day_at_seconds(day, seconds)
     if roll:
         return ts
     return F.when(seconds < SECONDS_PER_DAY, ts)
+
+
+def transaction_timestamp(date_text: str | Column, clock: str | Column, roll: bool = False) -> Column:
+    """Instant (UTC wall clock) of a business-day text at a clock text."""
+    return timestamp_at(business_day(date_text), clock_seconds(clock), roll)

@@ -20,7 +20,7 @@ from ledgerline.operators.messages import decode_event_messages, keyed_json_mess
 from ledgerline.plans import client_events as job
 from ledgerline.plans.incremental import run_incremental
 from ledgerline.sources.catalog import save_catalog_table
-from ledgerline.sources.landing import file_validation_report, split_landed_transactions
+from ledgerline.sources.landing import file_validation_report, land_transactions
 from ledgerline.sources.tables import read_bank_sources, read_table, source_transactions
 from ledgerline.workspace import work_folder
 
@@ -300,7 +300,7 @@ def shared_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     return households.client_households(read_bank_sources(spark, folder).clients)
 
 
-def client_events_incremental(spark: SparkSession, folder: str, batches_per_run: int = 700) -> DataFrame:
+def client_events_incremental(spark: SparkSession, folder: str, batches_per_run: int = 1200) -> DataFrame:
     """Documents kept current by applying load-day batches in order from a new state."""
     table = run_incremental(
         spark, read_bank_sources(spark, folder), work_folder(spark, "client-events-state"), batches_per_run
@@ -308,27 +308,23 @@ def client_events_incremental(spark: SparkSession, folder: str, batches_per_run:
     return documents.show_documents(table.read())
 
 
+def _landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return land_transactions(
+        spark,
+        read_table(spark, folder, "landing_lines"),
+        work_folder(spark, "transactions-typed"),
+        work_folder(spark, "transactions-quarantine"),
+    )
+
+
 def csv_quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed landed transaction lines with reasons, written aside and read back."""
-    typed, quarantined = split_landed_transactions(read_table(spark, folder, "landing_lines"))
-    out = work_folder(spark, "transactions-quarantine")
-    quarantined.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(quarantined.schema).parquet(out)
+    """Malformed landed transaction lines with reasons, as written aside."""
+    return _landed(spark, folder)[1]
 
 
 def land_transactions_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed landed transaction lines, typed, with repaired clock and timestamp."""
-    from ledgerline.functions.clock import repair_clock, transaction_timestamp
-
-    typed, _ = split_landed_transactions(read_table(spark, folder, "landing_lines"))
-    enriched = typed.select(
-        "*",
-        repair_clock("fulltime").alias("repaired"),
-        transaction_timestamp("date", "fulltime").alias("transaction_ts"),
-    )
-    out = work_folder(spark, "transactions-typed")
-    enriched.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(enriched.schema).parquet(out)
+    return _landed(spark, folder)[0]
 
 
 def csv_file_validation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.clock import repair_clock, transaction_timestamp
+from ledgerline.functions.clock import business_day, clock_seconds, format_clock, timestamp_at
 from ledgerline.functions.records import change_record, nest, section_records
 
 # Client sections: output field names mapped to source columns. The birth
@@ -90,14 +90,29 @@ def transaction_sections(
 
     The time section carries the repaired clock text, the date text as stored
     and the timestamp derived from both. The account key survives only inside
-    ``accountInformation``.
+    ``accountInformation``. Clock seconds and the business day are computed
+    once per row in a projection of their own, which the optimizer keeps
+    because they are referenced several times.
     """
+    used = ["trans_id", "account_id", "balance", "bank", "type", "operation", "amount", "k_symbol", "date"]
+    prepared = transactions.select(
+        *used,
+        "fulltime",
+        clock_seconds("fulltime").alias("_seconds"),
+        business_day("date").alias("_day"),
+    )
+    repaired = format_clock(F.col("_seconds"))
+    if strict_clock:
+        repaired = F.when(
+            F.col("fulltime").isNotNull() & F.col("_seconds").isNull(),
+            F.raise_error(F.concat(F.lit("malformed clock text: "), F.col("fulltime"))),
+        ).otherwise(repaired)
     time_section = {
-        "transactionTime": repair_clock("fulltime", strict=strict_clock),
+        "transactionTime": repaired,
         "transactionDate": "date",
-        "transactionDatetime": transaction_timestamp("date", "fulltime", roll=roll_past_midnight),
+        "transactionDatetime": timestamp_at(F.col("_day"), F.col("_seconds"), roll=roll_past_midnight),
     }
-    return transactions.select(
+    return prepared.select(
         "trans_id",
         *section_records(
             {

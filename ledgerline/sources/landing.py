@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, StringType, StructType, TimestampType
 
-from ledgerline.functions.clock import business_day, day_at_seconds
+from ledgerline.functions.clock import business_day, day_at_seconds, repair_clock, transaction_timestamp
 from ledgerline.schemas import LAYOUTS, TRANSACTIONS_LAYOUT, layout_columns
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -85,12 +85,15 @@ def _typed_lines(lines: DataFrame, layout: StructType, keys: list[str]) -> DataF
     width = len(layout.fields)
     names = layout_columns(layout)
     body = line_body(F.col("line"))
+    # Parse each line once. The one-element explode is a Generate node, which
+    # the optimizer does not look through: without it, filters on the outcome
+    # would be rewritten to re-run the parser for every column that uses it.
     split = lines.select(
         "file_path",
         "line_no",
         "line",
         cell_count(body).alias("_cells"),
-        split_cells(body, width).alias("_text"),
+        F.explode(F.array(split_cells(body, width))).alias("_text"),
     )
     text = [F.col("_text").getField(f"c{i}") for i in range(width)]
     typed = [parse_cell(text[i], f.dataType).alias(f.name) for i, f in enumerate(layout.fields)]
@@ -116,27 +119,72 @@ def transaction_line_reason(cells: Column, key_empty: Column, bad: Column) -> Co
     )
 
 
-def split_landed_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined lines of the landed transactions files.
+TYPED_EXTRA = ["repaired", "transaction_ts"]
+
+
+def tag_landed_transactions(lines: DataFrame) -> DataFrame:
+    """Every data line of the landed transactions files, typed and tagged.
 
-    Returns ``(typed, quarantined)``. Every data line lands in exactly one of
-    them; repeated lines are kept in both. ``typed`` has ``file_path``,
-    ``line_no`` and the 17 typed source columns; ``quarantined`` has
-    ``file_path``, ``line_no``, the line as stored and the reason.
+    Columns: ``file_path``, ``line_no``, ``line``, the 17 typed source
+    columns, the repaired clock and derived timestamp, and ``reason``: null
+    for a loadable line, else the first applicable quarantine reason.
     """
     data = lines.where(
         (landed_source(F.col("file_path")) == "transactions") & is_data_line(F.col("line_no"), F.col("line"))
     )
     # A key cell that is present but not parseable is a bad value, not a missing key.
     typed = _typed_lines(data, TRANSACTIONS_LAYOUT, ["column_a", "trans_id", "account_id"])
-    tagged = typed.withColumn("_reason", transaction_line_reason(F.col("_cells"), F.col("_key_empty"), F.col("_bad")))
-    quarantined = tagged.where(F.col("_reason").isNotNull()).select(
-        "file_path", "line_no", "line", F.col("_reason").alias("reason")
+    return typed.select(
+        "file_path",
+        "line_no",
+        "line",
+        *layout_columns(TRANSACTIONS_LAYOUT),
+        repair_clock("fulltime").alias("repaired"),
+        transaction_timestamp("date", "fulltime").alias("transaction_ts"),
+        transaction_line_reason(F.col("_cells"), F.col("_key_empty"), F.col("_bad")).alias("reason"),
     )
-    loaded = tagged.where(F.col("_reason").isNull()).select(
-        "file_path", "line_no", *layout_columns(TRANSACTIONS_LAYOUT)
+
+
+def loaded_rows(tagged: DataFrame) -> DataFrame:
+    """Typed rows of the loadable lines."""
+    return tagged.where(F.col("reason").isNull()).select(
+        "file_path", "line_no", *layout_columns(TRANSACTIONS_LAYOUT), *TYPED_EXTRA
+    )
+
+
+def quarantined_lines(tagged: DataFrame) -> DataFrame:
+    """Lines set aside, as stored, with their reason."""
+    return tagged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+
+
+def split_landed_transactions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(typed, quarantined)`` views of the landed transactions lines.
+
+    Every data line lands in exactly one of them; repeated lines are kept.
+    Each view re-reads the lines; :func:`land_transactions` writes both in
+    one pass.
+    """
+    tagged = tag_landed_transactions(lines)
+    return loaded_rows(tagged), quarantined_lines(tagged)
+
+
+def land_transactions(spark, lines: DataFrame, typed_folder: str, quarantine_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Append loadable lines to the typed table and the rest to the quarantine.
+
+    The lines are parsed once and materialised in the checkpoint folder, and
+    both tables are appended from that. Returns both tables as read back.
+    """
+    from ledgerline.workspace import cut_lineage
+
+    tagged = cut_lineage(tag_landed_transactions(lines))
+    typed = loaded_rows(tagged)
+    quarantined = quarantined_lines(tagged)
+    typed.write.mode("append").parquet(typed_folder)
+    quarantined.write.mode("append").parquet(quarantine_folder)
+    return (
+        spark.read.schema(typed.schema).parquet(typed_folder),
+        spark.read.schema(quarantined.schema).parquet(quarantine_folder),
     )
-    return loaded, quarantined
 
 
 def file_validation_report(lines: DataFrame) -> DataFrame:
