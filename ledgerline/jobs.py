@@ -36,10 +36,12 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 def client_events(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship: one event per client, shown one row per element.
 
-    The events are written once as JSON Lines and read back, so every row of
-    a client carries the same header and the result is stable across actions.
+    The events are written once as JSON Lines, their keyed messages are
+    written from those files, and the written events are read back, so
+    every row of a client carries the same header as its message.
     """
-    written, _ = job.publish_once(spark, _events(spark, folder), work_folder(spark, "client-events"))
+    out = work_folder(spark, "client-events")
+    written, _ = job.publish_once(spark, _events(spark, folder), f"{out}/events", f"{out}/messages")
     return job.show_events(written)
 
 
@@ -52,7 +54,8 @@ def client_events_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_events_multi_sink(spark: SparkSession, folder: str) -> DataFrame:
     """One run to files and messages; per client the ids and times each sink saw."""
-    written, messages = job.publish_once(spark, _events(spark, folder), work_folder(spark, "client-events-sinks"))
+    out = work_folder(spark, "client-events-sinks")
+    written, messages = job.publish_once(spark, _events(spark, folder), f"{out}/events", f"{out}/messages")
     return job.multi_sink_check(written, messages)
 
 

@@ -86,17 +86,25 @@ def read_events_json(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).options(**JSON_OPTIONS).json(folder)
 
 
-def publish_once(spark: SparkSession, events: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def publish_once(
+    spark: SparkSession, events: DataFrame, folder: str, messages_folder: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Materialise one run's events and derive every sink from the written data.
 
     Event ids and times are drawn when the plan executes, so computing the
     events again for a second sink would give new ones. Writing them once and
     reading the files back gives every consumer the same ``eventInfo``.
-    Returns the written events and their keyed messages.
+    With ``messages_folder`` the keyed messages are written there as JSON
+    Lines too (replacing earlier output). Returns the written events and
+    their keyed messages.
     """
     write_events_json(events, folder)
     written = read_events_json(spark, folder)
-    return written, keyed_json_messages(written)
+    messages = keyed_json_messages(written)
+    if messages_folder is not None:
+        messages.write.mode("overwrite").json(messages_folder)
+        messages = spark.read.schema("key string, value string").json(messages_folder)
+    return written, messages
 
 
 def multi_sink_check(written: DataFrame, messages: DataFrame) -> DataFrame:
