@@ -125,11 +125,15 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, capacity: i
     With the default capacity of 4/support - 1 that is support/4 of N; values
     are reported when their estimate reaches 3/4 of the support, so every
     value at or above the support is reported and none below half of it.
-    Each task sends at most ``capacity`` + 1 rows to the merge.
+    Each task sends at most ``capacity`` + 1 rows to the merge. The merged
+    summaries are checkpointed, so the threshold (which needs the total row
+    count) is taken from them without a second pass over the data.
     """
+    from ledgerline.workspace import cut_lineage
+
     cap = capacity or int(round(4 / support)) - 1
     summaries = df.select(column).mapInPandas(_heavy_hitter_summaries(column, cap), "item string, count long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est"))
+    merged = cut_lineage(summaries.groupBy("item").agg(F.sum("count").alias("est")))
     total = merged.where(F.col("item").isNull()).select(F.col("est"))
     threshold = total.scalar() * (support - support / 4)
     return merged.where(F.col("item").isNotNull() & (F.col("est") >= threshold)).select(
