@@ -39,27 +39,55 @@ def join_clients_accounts(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def join_account_transactions(client_accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def join_account_transactions(
+    client_accounts: DataFrame,
+    transactions: DataFrame,
+    hot_accounts: DataFrame | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """Add each matched account's transactions, one row per transaction.
 
-    Semantically a left outer join. It is written as an inner join plus an
-    anti join against the distinct transaction keys because one account (a
-    clearing account, say) may carry a large share of all transactions: AQE
-    can split a skewed partition on either side of an inner join, but never
-    on the non-preserved side of an outer join. The distinct keys are
-    aggregated map-side, so the hot key costs one row per task there.
+    Semantically a left outer join, written as an inner join for the matches
+    plus an anti join against the distinct transaction keys for the rest.
+    The distinct keys aggregate map-side, so a key that holds a large share
+    of the transactions costs one row per task there, and AQE can split
+    skewed partitions of an inner join where it has a shuffle of its own.
+
+    ``hot_accounts`` (column ``account_id``, a bounded set such as the heavy
+    hitters of the transactions) takes those keys out of the shuffle
+    altogether: their transactions are joined map-side against a broadcast
+    of just the client-account rows holding them. That side is counted
+    first and broadcast only when it has at most ``broadcast_rows`` rows;
+    otherwise the hot keys go through the shuffled join with the rest.
     """
     tx = transactions.select(
         *TRANSACTION_COLUMNS,
         F.col("accountInformation").getField("newValue").getField("account_id").alias(_TX_KEY),
     )
-    matched = client_accounts.join(tx, F.col("account_id") == F.col(_TX_KEY), "inner").select(
-        *client_accounts.columns,
-        *TRANSACTION_COLUMNS,
-        F.lit(True).alias("has_transaction"),
-    )
+    matched_columns = [*client_accounts.columns, *TRANSACTION_COLUMNS, F.lit(True).alias("has_transaction")]
+    on = F.col("account_id") == F.col(_TX_KEY)
+    if hot_accounts is None:
+        matched = client_accounts.join(tx, on, "inner").select(*matched_columns)
+    else:
+        hot = F.broadcast(hot_accounts.select(F.col("account_id").alias("_hot")))
+        is_hot = F.col(_TX_KEY) == F.col("_hot")
+        hot_holders = client_accounts.join(hot, F.col("account_id") == F.col("_hot"), "left_semi")
+        if hot_holders.count() <= broadcast_rows:
+            tx_hot = tx.join(hot, is_hot, "left_semi")
+            tx_cold = tx.join(hot, is_hot, "left_anti")
+            cold_holders = client_accounts.join(hot, F.col("account_id") == F.col("_hot"), "left_anti")
+            matched = (
+                cold_holders.join(tx_cold, on, "inner")
+                .select(*matched_columns)
+                .unionByName(tx_hot.join(F.broadcast(hot_holders), on, "inner").select(*matched_columns))
+            )
+        else:
+            matched = client_accounts.join(tx, on, "inner").select(*matched_columns)
     keys = tx.select(F.col(_TX_KEY)).where(F.col(_TX_KEY).isNotNull()).distinct()
-    unmatched = client_accounts.join(keys, F.col("account_id") == F.col(_TX_KEY), "left_anti").select(
+    unmatched = client_accounts.join(keys, on, "left_anti").select(
         *client_accounts.columns,
         *[F.lit(None).cast(transactions.schema[c].dataType).alias(c) for c in TRANSACTION_COLUMNS],
         F.lit(False).alias("has_transaction"),

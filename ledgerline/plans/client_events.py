@@ -34,6 +34,22 @@ class EventOptions:
     event_type: str = DEFAULT_EVENT_TYPE
     roll_past_midnight: bool = False
     strict_clock: bool = False
+    # Accounts holding at least this share of the transactions are joined
+    # map-side against a broadcast of their holders; None turns it off.
+    hot_account_share: float | None = 0.001
+    broadcast_rows: int = 200_000
+
+
+def hot_accounts(transactions: DataFrame, share: float) -> DataFrame:
+    """Accounts holding at least ``share`` of the transaction rows (at most 4/share keys).
+
+    One pass over the account column with bounded state per task; the
+    result is checkpointed, so the join that uses it does not recompute it.
+    """
+    from ledgerline.operators.profiling import heavy_hitters
+    from ledgerline.workspace import cut_lineage
+
+    return cut_lineage(heavy_hitters(transactions, "account_id", share).select("account_id"))
 
 
 def joined_rows(sources: BankSources, options: EventOptions = EventOptions()) -> DataFrame:
@@ -43,7 +59,10 @@ def joined_rows(sources: BankSources, options: EventOptions = EventOptions()) ->
     transactions = transaction_sections(
         source_transactions(sources.transactions), options.roll_past_midnight, options.strict_clock
     )
-    return join_account_transactions(join_clients_accounts(clients, accounts), transactions)
+    hot = None if options.hot_account_share is None else hot_accounts(sources.transactions, options.hot_account_share)
+    return join_account_transactions(
+        join_clients_accounts(clients, accounts), transactions, hot, options.broadcast_rows
+    )
 
 
 def build_documents(sources: BankSources, options: EventOptions = EventOptions()) -> DataFrame:

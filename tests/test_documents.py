@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.documents import show_documents
 from ledgerline.operators.messages import decode_event_messages, keyed_json_messages, legacy_event_messages
-from ledgerline.plans.client_events import build_documents, client_events, show_events
+from ledgerline.plans.client_events import EventOptions, build_documents, client_events, show_events
 from ledgerline.schemas import ACCOUNTS_LAYOUT, CLIENTS_LAYOUT, TRANSACTIONS_LAYOUT, nullable
 from ledgerline.sources.tables import BankSources
 
@@ -47,8 +47,8 @@ def cases(spark):
     )
 
 
-def _elements(sources):
-    rows = show_documents(build_documents(sources)).collect()
+def _elements(sources, options=EventOptions()):
+    rows = show_documents(build_documents(sources, options)).collect()
     out = {}
     for r in rows:
         trans = r["transactionDetails"]["trans_id"] if r["transactionDetails"] else None
@@ -56,8 +56,16 @@ def _elements(sources):
     return {k: [t[1:] for t in sorted(v)] for k, v in out.items()}
 
 
-def test_join_cases(cases):
-    got = _elements(cases)
+JOIN_PATHS = [
+    EventOptions(hot_account_share=None),
+    EventOptions(hot_account_share=0.2),
+    EventOptions(hot_account_share=0.2, broadcast_rows=0),
+]
+
+
+@pytest.mark.parametrize("options", JOIN_PATHS, ids=["shuffled", "hot-broadcast", "hot-over-limit"])
+def test_join_cases(cases, options):
+    got = _elements(cases, options)
     assert got["C1"] == [("T2", True, True), ("T1", True, True)]  # ordered by transaction time
     assert got["C2"] == [(None, True, False)]
     assert got["C3"] == [(None, False, False)]  # account row missing although T6 names it

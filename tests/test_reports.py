@@ -95,6 +95,16 @@ def test_households_match_union_find(spark):
     assert got == _components([p for p in pairs if p[0] is not None])
 
 
+def test_join_paths_give_the_same_documents(spark, small):
+    from ledgerline.plans.client_events import EventOptions
+
+    sources = read_bank_sources(spark, small)
+    plain = build_documents(sources, EventOptions(hot_account_share=None)).collect()
+    split = build_documents(sources, EventOptions(hot_account_share=0.01)).collect()
+    key = lambda r: (r["client_id"] is None, r["client_id"] or "")
+    assert sorted(plain, key=key) == sorted(split, key=key)
+
+
 def test_heavy_hitters_bounds(spark, small):
     tx = read_table(spark, small, "bank_transactions")
     n = tx.count()
