@@ -45,7 +45,7 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def join_account_transactions(
     client_accounts: DataFrame,
     transactions: DataFrame,
-    hot_accounts: DataFrame | None = None,
+    hot_accounts: list[str] | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add each matched account's transactions, one row per transaction.
@@ -56,12 +56,12 @@ def join_account_transactions(
     of the transactions costs one row per task there, and AQE can split
     skewed partitions of an inner join where it has a shuffle of its own.
 
-    ``hot_accounts`` (column ``account_id``, a bounded set such as the heavy
-    hitters of the transactions) takes those keys out of the shuffle
-    altogether: their transactions are joined map-side against a broadcast
-    of just the client-account rows holding them. That side is counted
-    first and broadcast only when it has at most ``broadcast_rows`` rows;
-    otherwise the hot keys go through the shuffled join with the rest.
+    ``hot_accounts`` (a bounded list of keys, see
+    ``ledgerline.plans.client_events.hot_accounts``) takes those keys out of
+    the shuffle altogether: their transactions are joined map-side against a
+    broadcast of just the client-account rows holding them. That side is
+    counted first and broadcast only when it has at most ``broadcast_rows``
+    rows; otherwise the hot keys go through the shuffled join with the rest.
     """
     tx = transactions.select(
         *TRANSACTION_COLUMNS,
@@ -69,23 +69,17 @@ def join_account_transactions(
     )
     matched_columns = [*client_accounts.columns, *TRANSACTION_COLUMNS, F.lit(True).alias("has_transaction")]
     on = F.col("account_id") == F.col(_TX_KEY)
-    if hot_accounts is None:
-        matched = client_accounts.join(tx, on, "inner").select(*matched_columns)
-    else:
-        hot = F.broadcast(hot_accounts.select(F.col("account_id").alias("_hot")))
-        is_hot = F.col(_TX_KEY) == F.col("_hot")
-        hot_holders = client_accounts.join(hot, F.col("account_id") == F.col("_hot"), "left_semi")
+    matched = None
+    if hot_accounts:
+        holds_hot = F.col("account_id").isin(hot_accounts)
+        hot_holders = client_accounts.where(holds_hot)
         if hot_holders.count() <= broadcast_rows:
-            tx_hot = tx.join(hot, is_hot, "left_semi")
-            tx_cold = tx.join(hot, is_hot, "left_anti")
-            cold_holders = client_accounts.join(hot, F.col("account_id") == F.col("_hot"), "left_anti")
-            matched = (
-                cold_holders.join(tx_cold, on, "inner")
-                .select(*matched_columns)
-                .unionByName(tx_hot.join(F.broadcast(hot_holders), on, "inner").select(*matched_columns))
-            )
-        else:
-            matched = client_accounts.join(tx, on, "inner").select(*matched_columns)
+            is_hot = F.col(_TX_KEY).isin(hot_accounts)
+            cold = client_accounts.where(~holds_hot).join(tx.where(~is_hot), on, "inner")
+            hot = tx.where(is_hot).join(F.broadcast(hot_holders), on, "inner")
+            matched = cold.select(*matched_columns).unionByName(hot.select(*matched_columns))
+    if matched is None:
+        matched = client_accounts.join(tx, on, "inner").select(*matched_columns)
     keys = tx.select(F.col(_TX_KEY)).where(F.col(_TX_KEY).isNotNull()).distinct()
     unmatched = client_accounts.join(keys, on, "left_anti").select(
         *client_accounts.columns,

@@ -34,22 +34,33 @@ class EventOptions:
     event_type: str = DEFAULT_EVENT_TYPE
     roll_past_midnight: bool = False
     strict_clock: bool = False
-    # Accounts holding at least this share of the transactions are joined
-    # map-side against a broadcast of their holders; None turns it off.
+    # Accounts holding at least this share of the transactions, and at least
+    # hot_account_min_rows rows, are joined map-side against a broadcast of
+    # their holders; None turns it off.
     hot_account_share: float | None = 0.001
+    hot_account_min_rows: int = 1_000_000
     broadcast_rows: int = 200_000
 
 
-def hot_accounts(transactions: DataFrame, share: float) -> DataFrame:
-    """Accounts holding at least ``share`` of the transaction rows (at most 4/share keys).
+def hot_accounts(transactions: DataFrame, share: float, min_rows: int) -> list[str]:
+    """Accounts with at least ``max(share * N, min_rows)`` of the N transaction rows.
 
-    One pass over the account column with bounded state per task; the
-    result is checkpointed, so the join that uses it does not recompute it.
+    At most ``1 / share`` keys qualify, so the list reaching the driver is
+    bounded whatever the data size. A key below ``min_rows`` cannot make a
+    task much bigger than its neighbours, so small inputs skip the search
+    after one count (which Parquet answers from file metadata).
     """
-    from ledgerline.operators.profiling import heavy_hitters
-    from ledgerline.workspace import cut_lineage
-
-    return cut_lineage(heavy_hitters(transactions, "account_id", share).select("account_id"))
+    total = transactions.count()
+    threshold = max(share * total, min_rows)
+    if total < threshold:
+        return []
+    counts = (
+        transactions.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") >= threshold)
+    )
+    return [r["account_id"] for r in counts.select("account_id").collect()]
 
 
 def joined_rows(sources: BankSources, options: EventOptions = EventOptions()) -> DataFrame:
@@ -59,7 +70,11 @@ def joined_rows(sources: BankSources, options: EventOptions = EventOptions()) ->
     transactions = transaction_sections(
         source_transactions(sources.transactions), options.roll_past_midnight, options.strict_clock
     )
-    hot = None if options.hot_account_share is None else hot_accounts(sources.transactions, options.hot_account_share)
+    hot = (
+        None
+        if options.hot_account_share is None
+        else hot_accounts(sources.transactions, options.hot_account_share, options.hot_account_min_rows)
+    )
     return join_account_transactions(
         join_clients_accounts(clients, accounts), transactions, hot, options.broadcast_rows
     )

@@ -58,8 +58,8 @@ def _elements(sources, options=EventOptions()):
 
 JOIN_PATHS = [
     EventOptions(hot_account_share=None),
-    EventOptions(hot_account_share=0.2),
-    EventOptions(hot_account_share=0.2, broadcast_rows=0),
+    EventOptions(hot_account_share=0.2, hot_account_min_rows=0),
+    EventOptions(hot_account_share=0.2, hot_account_min_rows=0, broadcast_rows=0),
 ]
 
 

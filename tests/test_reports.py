@@ -100,7 +100,7 @@ def test_join_paths_give_the_same_documents(spark, small):
 
     sources = read_bank_sources(spark, small)
     plain = build_documents(sources, EventOptions(hot_account_share=None)).collect()
-    split = build_documents(sources, EventOptions(hot_account_share=0.01)).collect()
+    split = build_documents(sources, EventOptions(hot_account_share=0.01, hot_account_min_rows=0)).collect()
     key = lambda r: (r["client_id"] is None, r["client_id"] or "")
     assert sorted(plain, key=key) == sorted(split, key=key)
 
