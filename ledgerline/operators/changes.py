@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.event_schema import ADDRESS_TYPE, CONTACT_TYPE, PERSONAL_TYPE
 from ledgerline.functions.records import DELETE, INSERT, UPDATE, change_record, nest, typed_null
 from ledgerline.operators.sections import CLIENT_ADDRESS, CLIENT_CONTACT, CLIENT_PERSONAL, CLIENT_SECTIONS
 
@@ -76,12 +77,24 @@ def client_change_records(prior: DataFrame, current: DataFrame) -> DataFrame:
     return tagged.select("client_id", "acc_id", "operation", *[record(n) for n in COMPARED_SECTIONS])
 
 
+SECTION_TYPES = {
+    "personalDetails": PERSONAL_TYPE,
+    "contactDetails": CONTACT_TYPE,
+    "addressDetails": ADDRESS_TYPE,
+}
+
+
 def show_change_records(changes: DataFrame) -> DataFrame:
-    """Each record split into ``<section>_new`` and ``<section>_old`` columns."""
+    """Each record split into ``<section>_new`` and ``<section>_old`` columns.
+
+    Values take the event schema's section types, whose fields are all
+    nullable, since either side may be absent.
+    """
     parts = []
     for name in COMPARED_SECTIONS:
-        parts.append(F.col(name).getField("newValue").alias(f"{name}_new"))
-        parts.append(F.col(name).getField("oldValue").alias(f"{name}_old"))
+        kind = SECTION_TYPES[name]
+        parts.append(F.col(name).getField("newValue").cast(kind).alias(f"{name}_new"))
+        parts.append(F.col(name).getField("oldValue").cast(kind).alias(f"{name}_old"))
     return changes.select("client_id", "acc_id", "operation", *parts)
 
 

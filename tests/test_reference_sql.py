@@ -42,6 +42,7 @@ JOBS = {
     "join_account_transactions": jobs.join_account_transactions_rows,
     "collect_client_documents": jobs.collect_client_documents,
     "csv_file_validation_report": jobs.csv_file_validation_report,
+    "client_change_records": jobs.client_change_records,
 }
 TABLES = ["bank_clients", "bank_clients_prior", "bank_accounts", "bank_transactions", "landing_lines"]
 
@@ -67,6 +68,13 @@ def _duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def test_incremental_documents_match_reference_sql(spark, folders):
+    for folder in folders:
+        actual = jobs.client_events_incremental(spark, folder).toArrow()
+        expected = _duckdb(folder).execute(reference_sql("collect_client_documents")).to_arrow_table()
+        assert_same_rows(actual, expected)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, folders, name):
     for folder in folders:
