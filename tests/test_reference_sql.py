@@ -71,7 +71,7 @@ def _duckdb(folder: str) -> duckdb.DuckDBPyConnection:
 def test_incremental_documents_match_reference_sql(spark, folders):
     for folder in folders:
         actual = jobs.client_events_incremental(spark, folder).toArrow()
-        expected = _duckdb(folder).execute(reference_sql("collect_client_documents")).to_arrow_table()
+        expected = _duckdb(folder).sql(reference_sql("collect_client_documents")).to_arrow_table()
         assert_same_rows(actual, expected)
 
 
@@ -79,5 +79,5 @@ def test_incremental_documents_match_reference_sql(spark, folders):
 def test_job_matches_reference_sql(spark, folders, name):
     for folder in folders:
         actual = JOBS[name](spark, folder).toArrow()
-        expected = _duckdb(folder).execute(reference_sql(name)).to_arrow_table()
+        expected = _duckdb(folder).sql(reference_sql(name)).to_arrow_table()
         assert_same_rows(actual, expected)

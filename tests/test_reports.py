@@ -105,6 +105,28 @@ def test_join_paths_give_the_same_documents(spark, small):
     assert sorted(plain, key=key) == sorted(split, key=key)
 
 
+def test_households_on_a_random_graph(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up holdings: 400 clients over 300 accounts, some with two accounts.
+    pairs = [(f"C{rng.randrange(400):03d}", f"A{rng.randrange(300):03d}") for _ in range(500)]
+    clients = spark.createDataFrame(pairs, "client_id string, acc_id string")
+    got = {r["client_id"]: (r["group_id"], r["group_size"]) for r in client_households(clients).collect()}
+    assert got == _components(pairs)
+
+
+def test_households_on_a_long_chain(spark):
+    # Made-up chain: client i shares account i with client i+1, ids out of order.
+    n = 300
+    ids = [f"C{(i * 7919) % 1000:04d}" for i in range(n)]
+    pairs = [(ids[i], f"A{i}") for i in range(n - 1)] + [(ids[i + 1], f"A{i}") for i in range(n - 1)]
+    clients = spark.createDataFrame(pairs, "client_id string, acc_id string").repartition(5)
+    got = client_households(clients, max_rounds=20).collect()
+    assert len(got) == n
+    assert {r["group_id"] for r in got} == {min(ids)} and {r["group_size"] for r in got} == {n}
+
+
 def test_heavy_hitters_bounds(spark, small):
     tx = read_table(spark, small, "bank_transactions")
     n = tx.count()
