@@ -47,14 +47,10 @@ JOBS = {
 TABLES = ["bank_clients", "bank_clients_prior", "bank_accounts", "bank_transactions", "landing_lines"]
 
 
-def _folders(base: str) -> list[str]:
-    return [os.path.join(base, "sf0.01"), os.path.join(os.path.dirname(base.rstrip("/")), "odd")]
-
-
 @pytest.fixture(scope="module")
 def folders(data_dir):
-    found = [f for f in _folders(data_dir) if os.path.exists(os.path.join(f, "bank_clients.parquet"))]
-    assert found
+    found = [os.path.join(data_dir, name) for name in ("sf0.01", "odd")]
+    assert all(os.path.exists(os.path.join(f, "bank_clients.parquet")) for f in found)
     return found
 
 

@@ -17,8 +17,7 @@ from ledgerline.sources.tables import read_bank_sources, read_table
 
 @pytest.fixture(scope="module")
 def odd(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.exists(
-        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, "odd")
 
 
 @pytest.fixture(scope="module")
