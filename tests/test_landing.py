@@ -84,3 +84,64 @@ def test_transaction_scan_nulls_second_sixty(spark, scratch):
         f.write(GOOD.replace("2020-01-02 10:15:59", "2020-01-02 10:15:60") + "\n")
     row = read_transactions_csv(spark, path).collect()[0]
     assert row["fulldatewithtime"] is None and row["fulltime"] == "10:15:60"
+
+
+def _brute_force_reason(cells):
+    import datetime as dt
+    import re
+
+    if len(cells) != 17:
+        return "cell_count"
+    if any(cells[i] == "" for i in (0, 1, 2)):
+        return "null_key"
+
+    def bad_int(c):
+        return c != "" and not re.fullmatch(r"[+-]?[0-9]+", c)
+
+    def bad_dec(c):
+        return c != "" and not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", c)
+
+    def bad_fmt(c, pattern, fmt):
+        if c == "":
+            return False
+        if not re.fullmatch(pattern, c):
+            return True
+        try:
+            dt.datetime.strptime(c, fmt)
+            return False
+        except ValueError:
+            return True
+
+    if any(bad_int(cells[i]) for i in (0, 10, 11, 12)) or any(bad_dec(cells[i]) for i in (5, 6)):
+        return "bad_value"
+    if bad_fmt(cells[13], r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"):
+        return "bad_value"
+    if bad_fmt(cells[15], r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"):
+        return "bad_value"
+    return None
+
+
+def test_landing_split_matches_brute_force(spark, data_dir):
+    import csv
+    import io
+
+    from ledgerline.sources.tables import read_table
+
+    lines = read_table(spark, os.path.join(data_dir, "sf0.01"), "landing_lines")
+    typed, quarantined = split_landed_transactions(lines)
+    expected_reasons, expected_loaded = {}, {}
+    for r in lines.where(lines.file_path.contains("/transactions/")).collect():
+        body = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if r["line_no"] == 1 or body == "":
+            continue
+        cells = next(csv.reader(io.StringIO(body)))
+        reason = _brute_force_reason(cells)
+        key = (r["file_path"], r["line_no"])
+        if reason:
+            expected_reasons[key] = reason
+        else:
+            expected_loaded[key] = (cells[1], cells[14] or None, cells[16] or None)
+    got_reasons = {(r["file_path"], r["line_no"]): r["reason"] for r in quarantined.collect()}
+    got_loaded = {(r["file_path"], r["line_no"]): (r["trans_id"], r["fulltime"], r["date"]) for r in typed.collect()}
+    assert got_reasons == expected_reasons and expected_reasons
+    assert got_loaded == expected_loaded
