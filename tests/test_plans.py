@@ -23,3 +23,16 @@ def test_event_job_plan(spark, data_dir):
     assert scans
     for scan in scans:
         assert "fulldatewithtime" not in scan and "loaded_at" not in scan and "column_a" not in scan
+
+
+def test_hot_accounts_skip_the_shuffle(spark, data_dir):
+    from ledgerline.plans.client_events import EventOptions, hot_accounts, joined_rows
+
+    sources = read_bank_sources(spark, os.path.join(data_dir, "sf0.01"))
+    hot = hot_accounts(sources.transactions, 0.05, 0)
+    assert hot and len(hot) <= 20  # at most 1 / share keys
+    rows = joined_rows(sources, EventOptions(hot_account_share=0.05, hot_account_min_rows=0))
+    plan = _plan(rows)
+    # Hot transactions meet a broadcast of their holders; the shuffled side excludes them.
+    assert "BroadcastExchange" in plan and "BroadcastHashJoin" in plan
+    assert any("Filter" in line and "NOT" in line and "account_id" in line for line in plan.splitlines())
