@@ -93,3 +93,47 @@ def explode_client_documents(documents: DataFrame) -> DataFrame:
         e.getField("transactionTime").getField("newValue").getField("transactionTime").alias("transaction_time"),
         e.getField("transactionTime").getField("newValue").getField("transactionDatetime").alias("transaction_ts"),
     )
+
+
+def collect_documents_by_account(client_accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The same documents as :func:`collect_client_documents` over the joined
+    rows, built by collecting transactions per account first.
+
+    Transactions of accounts that some client row holds are grouped per
+    account; each client-account row then joins its account's list and the
+    rows group by client, where the lists expand into elements. A client's
+    sections cross the final shuffle once per client-account row instead of
+    once per transaction. Accounts no client holds are dropped before the
+    grouping, so an unheld account with a large share of the rows never forms
+    a list. A held account's list is bounded by its holders' documents.
+    """
+    tx_fields = ["accountInformation", "transactionDetails", "transactionTime"]
+    key = F.col("accountInformation").getField("newValue").getField("account_id")
+    held = (
+        client_accounts.select(F.col("account_id").alias("_held"))
+        .where(F.col("_held").isNotNull())
+        .distinct()
+    )
+    per_account = (
+        transactions.select(key.alias("_account"), F.struct(*tx_fields).alias("_tx"))
+        .join(held, F.col("_account") == F.col("_held"), "left_semi")
+        .groupBy("_account")
+        .agg(F.collect_list("_tx").alias("_txs"))
+    )
+    rows = client_accounts.join(per_account, F.col("account_id") == F.col("_account"), "left")
+    head = ["accountIdentifier", "personalDetails", "contactDetails", "addressDetails", "frequency", "parsedDate"]
+
+    def element(tx):
+        return F.struct(*[F.col(h).alias(h) for h in head], *[tx.getField(f).alias(f) for f in tx_fields])
+
+    placeholder = F.struct(
+        *[F.col(h).alias(h) for h in head],
+        *[F.lit(None).cast(transactions.schema[f].dataType).alias(f) for f in tx_fields],
+    )
+    expanded = F.when(F.col("_txs").isNull(), F.array(placeholder)).otherwise(F.transform("_txs", element))
+    return rows.groupBy("client_id").agg(
+        F.transform(
+            F.sort_array(F.flatten(F.collect_list(F.transform(expanded, element_sort_key)))),
+            lambda k: k.getField("element"),
+        ).alias("clientData")
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.event_schema import EVENT_SCHEMA
-from ledgerline.operators.documents import collect_client_documents, show_documents
+from ledgerline.operators.documents import collect_client_documents, collect_documents_by_account, show_documents
 from ledgerline.operators.envelope import DEFAULT_EVENT_TYPE, event_envelope, event_info_columns
 from ledgerline.operators.joins import join_account_transactions, join_clients_accounts
 from ledgerline.operators.messages import JSON_OPTIONS, keyed_json_messages
@@ -40,6 +40,9 @@ class EventOptions:
     hot_account_share: float | None = 0.001
     hot_account_min_rows: int = 1_000_000
     broadcast_rows: int = 200_000
+    # Collect transactions per account before grouping by client (smaller
+    # final shuffle); False joins first and collects the joined rows.
+    collect_by_account: bool = False
 
 
 def hot_accounts(transactions: DataFrame, share: float, min_rows: int) -> list[str]:
@@ -82,6 +85,13 @@ def joined_rows(sources: BankSources, options: EventOptions = EventOptions()) ->
 
 def build_documents(sources: BankSources, options: EventOptions = EventOptions()) -> DataFrame:
     """``client_id`` and ordered ``clientData``, one row per distinct client id."""
+    if options.collect_by_account:
+        clients = client_sections(sources.clients)
+        accounts = account_sections(sources.accounts)
+        transactions = transaction_sections(
+            source_transactions(sources.transactions), options.roll_past_midnight, options.strict_clock
+        )
+        return collect_documents_by_account(join_clients_accounts(clients, accounts), transactions)
     return collect_client_documents(joined_rows(sources, options))
 
 

@@ -132,9 +132,9 @@ def _plain(v):
     return v
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(tables, st.booleans())
-def test_documents_match_brute_force(spark, data, split_hot):
+@settings(max_examples=18, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(tables, st.sampled_from(["plain", "hot", "by_account"]))
+def test_documents_match_brute_force(spark, data, plan):
     raw_clients, raw_accounts, raw_tx = data
     clients = [_client(cid, acc, first) for cid, acc, first in raw_clients]
     accounts = [_account(aid, freq) for aid, freq in raw_accounts]
@@ -144,6 +144,10 @@ def test_documents_match_brute_force(spark, data, split_hot):
         spark.createDataFrame(accounts, nullable(ACCOUNTS_LAYOUT)),
         spark.createDataFrame(transactions, nullable(TRANSACTIONS_LAYOUT)),
     )
-    options = EventOptions(hot_account_share=0.3, hot_account_min_rows=0) if split_hot else EventOptions()
+    options = {
+        "plain": EventOptions(),
+        "hot": EventOptions(hot_account_share=0.3, hot_account_min_rows=0),
+        "by_account": EventOptions(collect_by_account=True),
+    }[plan]
     got = _shown(show_documents(build_documents(sources, options)).collect())
     assert got == _brute_force(clients, accounts, transactions)
