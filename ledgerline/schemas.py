@@ -1,7 +1,7 @@
 """Fixed positional layouts of the bank's source files.
 
 The source systems deliver CSV files whose columns bind by position, so the
-order below is part of the contract with the sources. Keys are declared
+order below is part of the agreement with the source systems. Keys are declared
 non-nullable, as the sources declare them, but nothing enforces that: readers
 keep rows with missing keys and the jobs treat null keys as non-matching.
 """
