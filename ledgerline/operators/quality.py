@@ -89,20 +89,22 @@ def orphan_transactions(transactions: DataFrame, accounts: DataFrame, clients: D
     """Transaction rows that reach no event, with the reason.
 
     A transaction reaches an event only through an account row that some
-    client row names. Both key sets are distinct and small next to the
-    transactions, which stay on the streamed side of the joins.
+    client row names. The two key sets are first combined into one small
+    table of flags per key, so the transactions take part in a single join,
+    on the preserved side, where AQE can split a skewed key's partition.
     """
-    known = distinct_keys(accounts, "account_id", "_known").withColumn("_is_known", F.lit(True))
-    held = distinct_keys(clients, "acc_id", "_held").withColumn("_is_held", F.lit(True))
-    tagged = (
-        transactions.select("trans_id", "account_id")
-        .join(known, F.col("account_id") == F.col("_known"), "left")
-        .join(held, F.col("account_id") == F.col("_held"), "left")
-    )
+    known = distinct_keys(accounts, "account_id", "_known")
+    held = distinct_keys(clients, "acc_id", "_held")
+    flags = known.join(held, F.col("_known") == F.col("_held"), "full").select(
+        F.coalesce("_known", "_held").alias("_key"),
+        F.col("_known").isNotNull().alias("_is_known"),
+        F.col("_held").isNotNull().alias("_is_held"),
+    )
+    tagged = transactions.select("trans_id", "account_id").join(flags, F.col("account_id") == F.col("_key"), "left")
     reason = (
         F.when(F.col("account_id").isNull(), "null_account")
-        .when(F.col("_is_known").isNull(), "unknown_account")
-        .when(F.col("_is_held").isNull(), "unheld_account")
+        .when(~F.coalesce(F.col("_is_known"), F.lit(False)), "unknown_account")
+        .when(~F.coalesce(F.col("_is_held"), F.lit(False)), "unheld_account")
     )
     return tagged.select("trans_id", "account_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
