@@ -174,16 +174,33 @@ def multi_sink_check(written: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def join_coverage(sources: BankSources, options: EventOptions = EventOptions()) -> DataFrame:
+def join_coverage(sources: BankSources) -> DataFrame:
     """How the job's joins cover the inputs, as one row of counts.
 
-    Every count comes from one pass of the joined rows plus key-set joins;
-    ``longest`` and ``events`` come from per-client counts, not documents.
+    Document sizes are computed from counts, not from joined rows: an
+    account row contributes its account's transaction count (at least one
+    element), a client row the sum over its matching account rows (one
+    element when none matches). Transactions are only counted per account,
+    which combines map-side, so no section crosses a shuffle.
     """
     from ledgerline.operators.quality import clients_without_account, distinct_keys, orphan_transactions
 
-    rows = joined_rows(sources, options)
-    per_client = rows.groupBy("client_id").agg(F.count(F.lit(1)).alias("n"))
+    tx_counts = (
+        sources.transactions.where(F.col("account_id").isNotNull())
+        .groupBy(F.col("account_id").alias("_counted"))
+        .agg(F.count(F.lit(1)).alias("_tx"))
+    )
+    per_account = (
+        sources.accounts.where(F.col("account_id").isNotNull())
+        .select(F.col("account_id").alias("_account"))
+        .join(tx_counts, F.col("_account") == F.col("_counted"), "left")
+        .groupBy("_account")
+        .agg(F.sum(F.coalesce(F.col("_tx"), F.lit(1))).alias("_elements"))
+    )
+    per_client_row = sources.clients.join(per_account, F.col("acc_id") == F.col("_account"), "left").select(
+        "client_id", F.coalesce(F.col("_elements"), F.lit(1)).alias("_n")
+    )
+    per_client = per_client_row.groupBy("client_id").agg(F.sum("_n").alias("n"))
     docs = per_client.agg(
         F.count(F.lit(1)).alias("events"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("elements"),
