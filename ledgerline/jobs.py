@@ -264,7 +264,8 @@ def oversized_events(spark: SparkSession, folder: str, limit_bytes: int = profil
 
 
 def event_size_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.document_size_quantiles(_documents(spark, folder))
+    """Quantiles of elements per event, from per-client element counts."""
+    return profiling.document_size_quantiles(job.document_sizes(read_bank_sources(spark, folder)))
 
 
 def busiest_accounts_top(spark: SparkSession, folder: str) -> DataFrame:

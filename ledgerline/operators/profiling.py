@@ -56,10 +56,11 @@ def document_size_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of elements per document, plus the exact maximum.
 
-    ``percentile_approx`` keeps a bounded sketch per task (rank error about
-    1/accuracy); the maximum is exact and reported as quantile 1.0.
+    ``documents`` holds either ``clientData`` arrays or ready element counts
+    in ``n``. ``percentile_approx`` keeps a bounded sketch per task (rank
+    error about 1/accuracy); the maximum is exact and reported as quantile 1.0.
     """
-    size = F.size("clientData")
+    size = F.col("n") if "n" in documents.columns else F.size("clientData")
     summary = documents.agg(
         F.percentile_approx(size, list(quantiles), accuracy).alias("_q"),
         F.max(size).alias("_max"),

@@ -174,17 +174,15 @@ def multi_sink_check(written: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def join_coverage(sources: BankSources) -> DataFrame:
-    """How the job's joins cover the inputs, as one row of counts.
-
-    Document sizes are computed from counts, not from joined rows: an
-    account row contributes its account's transaction count (at least one
-    element), a client row the sum over its matching account rows (one
-    element when none matches). Transactions are only counted per account,
-    which combines map-side, so no section crosses a shuffle.
+def document_sizes(sources: BankSources) -> DataFrame:
+    """``client_id`` and ``n``, the number of elements of each client's document.
+
+    Computed from counts, not from joined rows: an account row contributes
+    its account's transaction count (at least one element), a client row the
+    sum over its matching account rows (one element when none matches).
+    Transactions are only counted per account, which combines map-side, so
+    no section crosses a shuffle.
     """
-    from ledgerline.operators.quality import clients_without_account, distinct_keys, orphan_transactions
-
     tx_counts = (
         sources.transactions.where(F.col("account_id").isNotNull())
         .groupBy(F.col("account_id").alias("_counted"))
@@ -200,7 +198,14 @@ def join_coverage(sources: BankSources) -> DataFrame:
     per_client_row = sources.clients.join(per_account, F.col("acc_id") == F.col("_account"), "left").select(
         "client_id", F.coalesce(F.col("_elements"), F.lit(1)).alias("_n")
     )
-    per_client = per_client_row.groupBy("client_id").agg(F.sum("_n").alias("n"))
+    return per_client_row.groupBy("client_id").agg(F.sum("_n").cast("long").alias("n"))
+
+
+def join_coverage(sources: BankSources) -> DataFrame:
+    """How the job's joins cover the inputs, as one row of counts."""
+    from ledgerline.operators.quality import clients_without_account, distinct_keys, orphan_transactions
+
+    per_client = document_sizes(sources)
     docs = per_client.agg(
         F.count(F.lit(1)).alias("events"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("elements"),

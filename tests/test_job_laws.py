@@ -92,3 +92,22 @@ def test_households_on_the_tables(spark, folder):
     pairs = [tuple(r) for r in read_table(spark, folder, "bank_clients").select("client_id", "acc_id").collect()]
     got = {r["client_id"]: (r["group_id"], r["group_size"]) for r in jobs.shared_account_groups(spark, folder).collect()}
     assert got == _components([p for p in pairs if p[0] is not None])
+
+
+def test_document_sizes_equal_document_lengths(spark, folder):
+    from ledgerline.plans.client_events import build_documents, document_sizes
+    from ledgerline.sources.tables import read_bank_sources
+
+    sources = read_bank_sources(spark, folder)
+    counted = {r["client_id"]: r["n"] for r in document_sizes(sources).collect()}
+    built = {r["client_id"]: r["n"] for r in build_documents(sources).select("client_id", F.size("clientData").alias("n")).collect()}
+    assert counted == built
+
+
+def test_size_quantiles_are_within_rank_bounds(spark, folder):
+    sizes = sorted(r["n"] for r in jobs.collect_client_documents(spark, folder).groupBy("client_id").count().withColumnRenamed("count", "n").collect())
+    quantiles = {r["quantile"]: r["elements"] for r in jobs.event_size_quantiles_approx(spark, folder).collect()}
+    assert quantiles[1.0] == sizes[-1]
+    for q in (0.5, 0.9, 0.99):
+        ranks = [i + 1 for i, s in enumerate(sizes) if s == quantiles[q]]
+        assert any(abs(r - q * len(sizes)) <= 0.01 * len(sizes) + 1 for r in ranks)
