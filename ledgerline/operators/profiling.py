@@ -9,19 +9,39 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.messages import event_json
-
 MESSAGE_LIMIT_BYTES = 1_000_000
 
 
+def message_bytes(events: DataFrame) -> Column:
+    """UTF-8 length of each event's keyed message value, without building it.
+
+    The value is the event's fields in order with ``clientData`` as a JSON
+    array, so its length is that of the event with an empty array plus the
+    encoded length of every element plus the commas between them. A document
+    too large to hold as one string (Java strings stop at 2 GB) can still be
+    measured and reported.
+    """
+    from ledgerline.operators.messages import JSON_OPTIONS
+
+    data = F.col("clientData")
+    shell = F.struct(*[F.slice(data, 1, 0).alias(c) if c == "clientData" else F.col(c) for c in events.columns])
+    elements = F.aggregate(
+        F.transform(data, lambda e: F.octet_length(F.to_json(e, JSON_OPTIONS)).cast("long")),
+        F.lit(0).cast("long"),
+        lambda total, n: total + n,
+    )
+    commas = F.greatest(F.size(data) - 1, F.lit(0)).cast("long")
+    return F.octet_length(F.to_json(shell, JSON_OPTIONS)).cast("long") + elements + commas
+
+
 def event_size_profile(events: DataFrame) -> DataFrame:
     """Per event: elements, transactions, distinct accounts and message bytes.
 
     ``message_bytes`` is the UTF-8 length of the keyed message value exactly
-    as it is encoded for publishing.
+    as it is encoded for publishing (see :func:`message_bytes`).
     """
     data = F.col("clientData")
     return events.select(
@@ -38,7 +58,7 @@ def event_size_profile(events: DataFrame) -> DataFrame:
         )
         .cast("long")
         .alias("accounts"),
-        F.octet_length(event_json(events)).cast("long").alias("message_bytes"),
+        message_bytes(events).alias("message_bytes"),
     )
 
 
