@@ -132,3 +132,26 @@ def test_legacy_format_is_positional_with_epoch_millis(cases, spark):
     assert first[0] == ["INSERT", "A1", None]
     assert first[1][1][4] == ["Ann", None, "Doe"]
     assert first[8][1][2] == 1577869200000  # 2020-01-01 09:00:00 UTC in epoch milliseconds
+
+
+def test_legacy_format_encodes_old_dates_and_escapes_text(spark):
+    import datetime as dt
+
+    from ledgerline.operators.documents import ELEMENT_FIELDS
+    from ledgerline.schemas import CLIENTS_LAYOUT, nullable
+
+    # Made-up client born before 1970 with quotes in the name.
+    row = list(_client("C9", None))
+    row[3] = dt.date(1969, 12, 31)
+    row[9] = 'Ann "A" O\'Neil'
+    sources = BankSources(
+        spark.createDataFrame([tuple(row)], nullable(CLIENTS_LAYOUT)),
+        spark.createDataFrame([], nullable(ACCOUNTS_LAYOUT)),
+        spark.createDataFrame([], nullable(TRANSACTIONS_LAYOUT)),
+    )
+    value = json.loads(legacy_event_messages(build_documents(sources), "old-label").collect()[0]["value"])
+    element = value["clientData"][0]
+    assert len(element) == len(ELEMENT_FIELDS)
+    assert element[1][1][1] == -86400000  # 1969-12-31 in epoch milliseconds
+    assert element[1][1][4][0] == 'Ann "A" O\'Neil'
+    assert element[4] is None and element[8] is None
