@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, language_id, secrets, simhash
+from ledgerline.llm import bpe, decontamination, language_id, licences, quality, secrets, simhash, topk, toxicity, warc
 from ledgerline.llm.samples import held_out
+from ledgerline.workspace import work_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +74,79 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(F.filter("found", is_base)).cast("binary"), 256).alias("base_sha256"),
         written(F.col("found")).alias("spans"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best matches of every fiftieth embedding among all others, by exact integer inner product."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", topk.integer_vector(F.col("embedding")).alias("vector")
+    )
+    return topk.top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page in WARC files, read the archives back, and describe each record."""
+    archive = work_folder(spark, "archives")
+    index = warc.write_archives(read_table(spark, folder, "pages"), archive)
+    records = warc.read_records(index, archive)
+    return records.select(
+        "page_id",
+        F.coalesce(F.octet_length("payload").cast("long"), "stated_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "stated_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document, learning from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(docs, read_table(spark, folder, "labels"))
+    scored = docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_LEVEL).cast("int"))
+
+
+#: Documents scoring less are taken for bad ones.
+QUALITY_LEVEL = 0.7
+#: Documents scoring at least this are taken for toxic.
+TOXICITY_LEVEL = 0.3
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    learnt = ~held_out(F.col("doc_id"))
+    return quality.fit(docs.where(learnt), labels.where(learnt))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of every document, learning from the labels of documents that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    model = toxicity.fit(docs, labels)
+    scored = docs.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        toxicity.toxicity(F.col("text"), model, spark).alias("found"),
+    )
+    return scored.select(
+        "doc_id",
+        "held_out",
+        F.col("found.score").alias("score"),
+        (F.col("found.score") >= TOXICITY_LEVEL).cast("int").alias("predicted"),
+        F.transform("found.evidence", lambda e: e["doc_id"]).alias("nearest_examples"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each benchmark text that a document holds, as it is or slightly changed."""
+    docs = read_table(spark, folder, "documents")
+    found = decontamination.benchmark_passages(F.col("text"), read_table(spark, folder, "benchmark"))
+    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+
+
+def licensed_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each paragraph of a document that states a licence."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = licences.licence_statements(F.col("text"), licences.fit(docs))
+    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")

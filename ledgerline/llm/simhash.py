@@ -161,7 +161,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, lead_bits:
     radius = max_distance // 2
     flips = [int(m) for masks in _flips(lead_bits, radius) for m in masks]
     lead = F.shiftrightunsigned("fingerprint", 64 - lead_bits)
-    packed = fingerprints.select(
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = fingerprints.repartition(tasks, "fingerprint").select(
         "fingerprint", F.explode(F.transform(F.lit(flips).cast("array<bigint>"), lambda m: lead.bitwiseXOR(m))).alias("lead")
     )
 
