@@ -16,6 +16,7 @@ stack.
 import functools
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ WORDS = regex.compile(
 #: Where a space may not start a word of its own.
 SPACED_OUT = re.compile(r" \s")
 #: Pieces and token pairs remembered by a worker; beyond it, it starts afresh.
-MEMORY = 300_000
+MEMORY = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -79,17 +80,15 @@ class Tokenizer:
 
     def _follows(self, before: int, token: int) -> bool:
         """Whether ``token`` stays a token of its own after ``before`` (-1: at the start of a word)."""
-        known = self.pairs.get((before, token))
-        if known is None:
-            alone = [token] if before < 0 else [before, token]
-            known = self._merged(b"".join(self.bytes[t] for t in alone)) == alone
-            self.pairs[before, token] = known
-        return known
+        alone = [token] if before < 0 else [before, token]
+        self.pairs[before, token] = self._merged(b"".join(self.bytes[t] for t in alone)) == alone
+        return self.pairs[before, token]
 
     def walk(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each distinct word with its tokens, in a depth-first walk of the words' trie."""
         tokens, begins = [-1], [0]  # for each node on the path: its last token, and the depth where that begins
         path = b""
+        ids, pairs = self.ids, self.pairs
         for word in sorted(set(words)):
             shared = 0
             for a, b in zip(path, word):
@@ -98,9 +97,13 @@ class Tokenizer:
                 shared += 1
             del tokens[shared + 1 :], begins[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for begin in range(max(0, end - self.longest), end):
-                    token = self.ids.get(word[begin:end])
-                    if token is not None and self._follows(tokens[begin], token):
+                # Only one token is right, and most are short: the shortest are tried first.
+                for begin in range(end - 1, max(0, end - self.longest) - 1, -1):
+                    token = ids.get(word[begin:end])
+                    if token is None:
+                        continue
+                    fits = pairs.get((tokens[begin], token))
+                    if fits if fits is not None else self._follows(tokens[begin], token):
                         tokens.append(token)
                         begins.append(begin)
                         break
@@ -129,21 +132,19 @@ class Tokenizer:
         """For each text its token ids, as 32-bit numbers in a row."""
         if len(self.pieces) > MEMORY:
             self.pieces.clear()
-        if len(self.pairs) > 4 * MEMORY:
+        if len(self.pairs) > 2 * MEMORY:
             self.pairs.clear()
-        new = set()
-        for text in texts:
-            new.update(self.split(text or ""))
-        new.difference_update(self.pieces)
-        words = {piece: WORDS.findall(piece) for piece in new if piece not in self.special}
-        tokens = dict(self.walk(w.encode() for found in words.values() for w in found))
+        split = [self.split(text or "") for text in texts]
+        new = set().union(*split).difference(self.pieces, self.special)
+        words = {piece: WORDS.findall(piece) for piece in new}
+        unseen = {w.encode(): w for found in words.values() for w in found if w not in self.pieces}
+        for word, tokens in self.walk(unseen):
+            self.pieces[unseen[word]] = array("i", tokens).tobytes()
         for piece, found in words.items():
-            ids = [t for w in found for t in tokens[w.encode()]]
-            self.pieces[piece] = np.array(ids, dtype=np.int32).tobytes()
-        for name, i in self.special.items():
-            self.pieces[name] = np.int32(i).tobytes()
-        for text in texts:
-            yield b"".join(map(self.pieces.__getitem__, self.split(text or "")))
+            self.pieces[piece] = b"".join([self.pieces[w] for w in found])
+        self.pieces |= {name: array("i", [i]).tobytes() for name, i in self.special.items()}
+        for pieces in split:
+            yield b"".join(map(self.pieces.__getitem__, pieces))
 
 
 @functools.lru_cache(maxsize=1)
