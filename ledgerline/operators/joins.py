@@ -39,47 +39,28 @@ def join_clients_accounts(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def join_account_transactions(
-    client_accounts: DataFrame,
-    transactions: DataFrame,
-    hot_accounts: list[str] | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def join_account_transactions(client_accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add each matched account's transactions, one row per transaction.
 
     Semantically a left outer join, written as an inner join for the matches
     plus an anti join against the distinct transaction keys for the rest.
     The distinct keys aggregate map-side, so a key that holds a large share
-    of the transactions costs one row per task there, and AQE can split
-    skewed partitions of an inner join where it has a shuffle of its own.
+    of the transactions costs one row per task there.
 
-    ``hot_accounts`` (a bounded list of keys, see
-    ``ledgerline.plans.client_events.hot_accounts``) takes those keys out of
-    the shuffle altogether: their transactions are joined map-side against a
-    broadcast of just the client-account rows holding them. That side is
-    counted first and broadcast only when it has at most ``broadcast_rows``
-    rows; otherwise the hot keys go through the shuffled join with the rest.
+    The client-account rows join on a derived key. They are already shuffled
+    by account from the join before; with the plain key this join would reuse
+    that shuffle, and AQE can only split a skewed partition of a join that
+    has a shuffle of its own.
     """
     tx = transactions.select(
         *TRANSACTION_COLUMNS,
         F.col("accountInformation").getField("newValue").getField("account_id").alias(_TX_KEY),
     )
     matched_columns = [*client_accounts.columns, *TRANSACTION_COLUMNS, F.lit(True).alias("has_transaction")]
-    on = F.col("account_id") == F.col(_TX_KEY)
-    matched = None
-    if hot_accounts:
-        holds_hot = F.col("account_id").isin(hot_accounts)
-        hot_holders = client_accounts.where(holds_hot)
-        if hot_holders.count() <= broadcast_rows:
-            is_hot = F.col(_TX_KEY).isin(hot_accounts)
-            cold = client_accounts.where(~holds_hot).join(tx.where(~is_hot), on, "inner")
-            hot = tx.where(is_hot).join(F.broadcast(hot_holders), on, "inner")
-            matched = cold.select(*matched_columns).unionByName(hot.select(*matched_columns))
-    if matched is None:
-        matched = client_accounts.join(tx, on, "inner").select(*matched_columns)
+    on = F.concat(F.col("account_id"), F.lit("")) == F.col(_TX_KEY)
+    matched = client_accounts.join(tx, on, "inner").select(
+        *client_accounts.columns, *TRANSACTION_COLUMNS, F.lit(True).alias("has_transaction")
+    )
     keys = tx.select(F.col(_TX_KEY)).where(F.col(_TX_KEY).isNotNull()).distinct()
     unmatched = client_accounts.join(keys, on, "left_anti").select(
         *client_accounts.columns,

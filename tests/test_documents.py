@@ -57,13 +57,12 @@ def _elements(sources, options=EventOptions()):
 
 
 JOIN_PATHS = [
-    EventOptions(hot_account_share=None),
-    EventOptions(hot_account_share=0.2, hot_account_min_rows=0),
-    EventOptions(hot_account_share=0.2, hot_account_min_rows=0, broadcast_rows=0),
+    EventOptions(),
+    EventOptions(collect_by_account=True),
 ]
 
 
-@pytest.mark.parametrize("options", JOIN_PATHS, ids=["shuffled", "hot-broadcast", "hot-over-limit"])
+@pytest.mark.parametrize("options", JOIN_PATHS, ids=["joined-rows", "by-account"])
 def test_join_cases(cases, options):
     got = _elements(cases, options)
     assert got["C1"] == [("T2", True, True), ("T1", True, True)]  # ordered by transaction time

@@ -133,7 +133,7 @@ def _plain(v):
 
 
 @settings(max_examples=18, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(tables, st.sampled_from(["plain", "hot", "by_account"]))
+@given(tables, st.sampled_from(["plain", "by_account"]))
 def test_documents_match_brute_force(spark, data, plan):
     raw_clients, raw_accounts, raw_tx = data
     clients = [_client(cid, acc, first) for cid, acc, first in raw_clients]
@@ -146,7 +146,6 @@ def test_documents_match_brute_force(spark, data, plan):
     )
     options = {
         "plain": EventOptions(),
-        "hot": EventOptions(hot_account_share=0.3, hot_account_min_rows=0),
         "by_account": EventOptions(collect_by_account=True),
     }[plan]
     got = _shown(show_documents(build_documents(sources, options)).collect())

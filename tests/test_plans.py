@@ -25,14 +25,29 @@ def test_event_job_plan(spark, data_dir):
         assert "fulldatewithtime" not in scan and "loaded_at" not in scan and "column_a" not in scan
 
 
-def test_hot_accounts_skip_the_shuffle(spark, data_dir):
-    from ledgerline.plans.client_events import EventOptions, hot_accounts, joined_rows
-
-    sources = read_bank_sources(spark, os.path.join(data_dir, "sf0.01"))
-    hot = hot_accounts(sources.transactions, 0.05, 0)
-    assert hot and len(hot) <= 20  # at most 1 / share keys
-    rows = joined_rows(sources, EventOptions(hot_account_share=0.05, hot_account_min_rows=0))
-    plan = _plan(rows)
-    # Hot transactions meet a broadcast of their holders; the shuffled side excludes them.
-    assert "BroadcastExchange" in plan and "BroadcastHashJoin" in plan
-    assert any("Filter" in line and "NOT" in line and "account_id" in line for line in plan.splitlines())
+def test_hot_accounts_are_split(spark, data_dir):
+    """With low limits for what counts as skewed, AQE splits the clearing account's partition of the join."""
+    from ledgerline.operators.joins import join_account_transactions, join_clients_accounts
+    from ledgerline.operators.sections import account_sections, client_sections, transaction_sections
+
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.files.maxPartitionBytes": "256k",
+    }
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        sources = read_bank_sources(spark, os.path.join(data_dir, "sf0.01"))
+        held = join_clients_accounts(client_sections(sources.clients), account_sections(sources.accounts))
+        rows = join_account_transactions(held, transaction_sections(sources.transactions.repartition(12)))
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
