@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import changes, documents, envelope, households, profiling, quality, sections
+from ledgerline.operators import changes, documents, envelope, households, ledger, profiling, quality, sections
 from ledgerline.operators.joins import join_account_transactions, join_clients_accounts
 from ledgerline.operators.messages import decode_event_messages, keyed_json_messages, legacy_event_messages
 from ledgerline.plans import client_events as job
@@ -295,9 +295,15 @@ def client_change_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changed_client_events(spark: SparkSession, folder: str) -> DataFrame:
-    prior = read_table(spark, folder, "bank_clients_prior")
-    current = read_table(spark, folder, "bank_clients")
-    return changes.changed_client_documents(prior, current)
+    """Clients whose document differs between the earlier and the current extract, from both sets of documents."""
+    sources = read_bank_sources(spark, folder)
+    earlier = job.build_documents(sources.with_clients(read_table(spark, folder, "bank_clients_prior")))
+    return changes.documents_differ(earlier, job.build_documents(sources))
+
+
+def balance_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ledger posting with the balance before it, and whether its own balance follows from that."""
+    return ledger.balance_continuity(read_table(spark, folder, "bank_ledger"))
 
 
 def shared_account_groups(spark: SparkSession, folder: str) -> DataFrame:

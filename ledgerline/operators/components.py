@@ -71,12 +71,13 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges``.
 
     ``edges`` has columns ``src`` and ``dst`` in any direction; repeated
     edges are fine, self-loops and edges with a null end are ignored. Nodes
-    without an edge do not appear in the result.
+    without an edge do not appear in the result. ``max_rounds`` only guards
+    against runaway loops; the edges always settle.
     """
     edges = cut_lineage(
         edges.where(F.col("src") != F.col("dst"))
@@ -84,7 +85,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     before = _fingerprint(edges)
+    rounds = 0
     while before[0]:
+        if rounds == max_rounds:
+            raise RuntimeError(f"the edges did not settle within {max_rounds} rounds")
+        rounds += 1
         edges = cut_lineage(_small_star(_large_star(edges)))
         after = _fingerprint(edges)
         if after == before:

@@ -1,22 +1,8 @@
 """Households: clients linked through shared accounts, directly or via chains.
 
-Connected components of the client graph by alternating large-star and
-small-star steps (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014), the method GraphFrames uses. Each account contributes a star:
-one edge from every holder to the account's smallest holder, never all pairs
-of holders. Edges are kept as ``(src, dst)`` with ``dst < src``.
-
-* Large star: every node ``u`` links each larger neighbour to ``m(u)``, the
-  smallest of ``u`` and its neighbours.
-* Small star: every node ``u`` links itself and each smaller neighbour to the
-  smallest of them.
-
-The loop ends when a round leaves the edge set unchanged, after
-O(log^2 n) rounds in the worst case and usually O(log n); then every client
-points at the smallest client id of its group. Each step is a map-side
-combined ``min`` per node and a join; every round's edges are checkpointed to
-the shared checkpoint folder, so the plan stays short and survives lost
-executors. The driver only learns whether the edges changed.
+Each account contributes a star: one edge from every holder to the account's
+smallest holder, never all pairs of holders. Households are the connected
+components of these edges.
 """
 
 from __future__ import annotations
@@ -24,68 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.workspace import cut_lineage
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
-    )
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _undirected(edges)
-    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return (
-        both.join(smallest, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
-    linked = edges.join(smallest, "src")
-    neighbours = linked.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    selves = smallest.where(F.col("src") != F.col("m")).select("src", F.col("m").alias("dst"))
-    return neighbours.unionByName(selves).distinct()
-
-
-def _changed(before: DataFrame, after: DataFrame) -> bool:
-    added = after.join(before, ["src", "dst"], "left_anti").limit(1).count()
-    removed = before.join(after, ["src", "dst"], "left_anti").limit(1).count()
-    return added + removed > 0
+from ledgerline.operators.components import connected_components, join_apart
 
 
 def client_households(clients: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``client_id``, ``group_id`` (smallest client id of its group), ``group_size``.
 
-    ``max_rounds`` only guards against runaway loops; by default the loop
-    runs until the edges settle, which it always does.
+    ``max_rounds`` only guards against runaway loops.
     """
     nodes = clients.where(F.col("client_id").isNotNull()).select("client_id").distinct()
     held = clients.where(F.col("client_id").isNotNull() & F.col("acc_id").isNotNull()).select("client_id", "acc_id")
-    star_centre = held.groupBy("acc_id").agg(F.min("client_id").alias("_centre"))
-    edges = cut_lineage(
-        held.join(star_centre, "acc_id")
-        .where(F.col("client_id") != F.col("_centre"))
-        .select(F.col("client_id").alias("src"), F.col("_centre").alias("dst"))
-        .distinct()
-    )
-    rounds = 0
-    while True:
-        updated = cut_lineage(_small_star(_large_star(edges)))
-        changed = _changed(edges, updated)
-        edges = updated
-        rounds += 1
-        if not changed:
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"household edges did not settle within {max_rounds} rounds")
-    roots = edges.groupBy("src").agg(F.min("dst").alias("_root"))
-    labels = nodes.join(roots, F.col("client_id") == F.col("src"), "left").select(
-        "client_id", F.coalesce(F.col("_root"), F.col("client_id")).alias("group_id")
+    centres = held.groupBy("acc_id").agg(F.min("client_id").alias("dst"))
+    edges = join_apart(held, centres, "acc_id").select(F.col("client_id").alias("src"), "dst")
+    labels = nodes.join(connected_components(edges, max_rounds), F.col("client_id") == F.col("node"), "left").select(
+        "client_id", F.coalesce("component", "client_id").alias("group_id")
     )
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "group_id").select("client_id", "group_id", "group_size")
+    return join_apart(labels, sizes, "group_id").select("client_id", "group_id", "group_size")

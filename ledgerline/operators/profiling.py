@@ -108,57 +108,19 @@ def busiest_accounts(transactions: DataFrame, top: int = 20) -> DataFrame:
     return leaders.select(rank.alias("rank"), "account_id", "transaction_rows")
 
 
-def _heavy_hitter_summaries(column: str, capacity: int):
-    # Self-contained so that executors need only pandas to run it.
-    def summarise(batches):
-        import pandas as pd
-
-        def reduce_counters(counts):
-            # Misra-Gries step: subtract the (capacity+1)-th largest count, keep positives.
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
-
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch[column].dropna().value_counts()
-            counters = reduce_counters(counters.add(counts, fill_value=0))
-        yield pd.DataFrame(
-            {
-                "item": pd.Series([*counters.index.astype(str), None], dtype="object"),
-                "count": pd.Series([*counters.to_numpy(dtype="int64"), rows], dtype="int64"),
-            }
-        )
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, capacity: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01) -> DataFrame:
     """Values of ``column`` holding at least ``support`` of all rows, in one pass.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters
-    (Misra and Gries, 1982), merged by summing (Agarwal et al., "Mergeable
-    Summaries", 2012). An estimate undercounts by at most N/(capacity+1).
-    With the default capacity of 4/support - 1 that is support/4 of N; values
-    are reported when their estimate reaches 3/4 of the support, so every
-    value at or above the support is reported and none below half of it.
-    Each task sends at most ``capacity`` + 1 rows to the merge. The merged
-    summaries are checkpointed, so the threshold (which needs the total row
-    count) is taken from them without a second pass over the data.
+    One frequent-items sketch with room for far more values than can reach
+    the support; it combines map-side. Values are reported when their
+    estimate reaches 3/4 of the support, so an estimate that is a little low
+    loses none.
     """
-    from ledgerline.workspace import cut_lineage
-
-    cap = capacity or int(round(4 / support)) - 1
-    summaries = df.select(column).mapInPandas(_heavy_hitter_summaries(column, cap), "item string, count long")
-    merged = cut_lineage(summaries.groupBy("item").agg(F.sum("count").alias("est")))
-    total = merged.where(F.col("item").isNull()).select(F.col("est"))
-    threshold = total.scalar() * (support - support / 4)
-    return merged.where(F.col("item").isNotNull() & (F.col("est") >= threshold)).select(
-        F.col("item").alias(column), F.col("est")
+    most = int(2 / support)
+    sketch = df.agg(F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(50 * most)).alias("top"), F.count(F.lit(1)).alias("n"))
+    found = sketch.select("n", F.explode("top").alias("found")).select("n", "found.*")
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= F.col("n") * (0.75 * support))).select(
+        F.col("item").alias(column), F.col("count").alias("est")
     )
 
 

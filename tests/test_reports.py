@@ -98,11 +98,10 @@ def test_join_paths_give_the_same_documents(spark, small):
     from ledgerline.plans.client_events import EventOptions
 
     sources = read_bank_sources(spark, small)
-    plain = build_documents(sources, EventOptions(hot_account_share=None)).collect()
-    split = build_documents(sources, EventOptions(hot_account_share=0.01, hot_account_min_rows=0)).collect()
+    plain = build_documents(sources).collect()
     by_account = build_documents(sources, EventOptions(collect_by_account=True)).collect()
     key = lambda r: (r["client_id"] is None, r["client_id"] or "")
-    assert sorted(plain, key=key) == sorted(split, key=key) == sorted(by_account, key=key)
+    assert sorted(plain, key=key) == sorted(by_account, key=key)
 
 
 def test_households_on_a_random_graph(spark):
