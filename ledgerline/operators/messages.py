@@ -74,7 +74,7 @@ def positional_json(value: Column, data_type: DataType) -> Column:
         # to_json of a one-element array escapes strings and formats numbers
         # as JSON; the brackets are stripped to keep the scalar.
         text = F.to_json(F.array(value), JSON_OPTIONS)
-        body = F.regexp_extract(text, r"^\[(.*)\]$", 1)
+        body = F.substring(text, F.lit(2), F.length(text) - 2)
     return F.coalesce(F.when(value.isNotNull(), body), F.lit("null"))
 
 

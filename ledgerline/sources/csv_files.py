@@ -12,9 +12,11 @@ formats keep Spark from falling back to lenient parsing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ledgerline.schemas import ACCOUNTS_LAYOUT, CLIENTS_LAYOUT, TRANSACTIONS_LAYOUT, layout_columns, nullable
+from ledgerline.schemas import ACCOUNTS_LAYOUT, CLIENTS_LAYOUT, TRANSACTIONS_LAYOUT, nullable
+from ledgerline.sources.landing import parse_cell
 
 CSV_OPTIONS = {
     "header": "true",
@@ -38,9 +40,13 @@ def read_layout_csv(
     ``options`` override the defaults above (for example another
     ``mode``). Folder partition columns, if any, are not part of the result.
     """
-    reader = spark.read.schema(nullable(layout)).options(**{**CSV_OPTIONS, **(options or {})})
+    # Spark also reads "12f", "0x1p3" and "NaN" as doubles, so these columns come as text and are typed here.
+    as_text = StructType([StructField(f.name, StringType()) if f.dataType == DoubleType() else f for f in nullable(layout)])
+    reader = spark.read.schema(as_text).options(**{**CSV_OPTIONS, **(options or {})})
     df = reader.csv(paths if isinstance(paths, list) else [paths])
-    return df.select(*layout_columns(layout))
+    return df.select(
+        *[parse_cell(F.col(f.name), f.dataType).alias(f.name) if f.dataType == DoubleType() else f.name for f in layout]
+    )
 
 
 def read_accounts_csv(spark: SparkSession, paths: str | list[str], options: dict[str, str] | None = None) -> DataFrame:

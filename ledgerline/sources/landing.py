@@ -24,7 +24,8 @@ from ledgerline.schemas import LAYOUTS, TRANSACTIONS_LAYOUT, layout_columns
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-QUOTED_SECTION = r'"(?:[^"]|"")*"'
+# A doubled quote inside a cell reads as the end of one section and the start of the next.
+QUOTED_SECTION = r'"[^"]*"'
 SPLIT_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -205,7 +206,7 @@ def file_validation_report(lines: DataFrame) -> DataFrame:
         F.count(F.when(data, True)).alias("data_n"),
         F.count(F.when((F.col("line_no") > 1) & ~data, True)).alias("blank_n"),
         F.count(F.when(data & (cell_count(body) != width), True)).alias("bad_n"),
-        F.max(F.when(F.col("line_no") == 1, F.regexp_replace(body, "^\ufeff", ""))).alias("first_line"),
+        F.max(F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\ufeff", ""))).alias("first_line"),
     )
     per_file = per_text.groupBy("file_path").agg(
         F.max("first_line").alias("first_line"),
