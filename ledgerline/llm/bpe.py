@@ -33,7 +33,7 @@ WORDS = regex.compile(
 #: Where a space may not start a word of its own.
 SPACED_OUT = re.compile(r" \s")
 #: Pieces and token pairs remembered by a worker; beyond it, it starts afresh.
-MEMORY = 200_000
+MEMORY = 150_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -153,7 +153,7 @@ def _tokenizer(file: bytes) -> Tokenizer:
 
 
 #: Texts encoded together, so that their pieces and tokens stay a small part of a worker's memory.
-TOGETHER = 500
+TOGETHER = 250
 
 
 def encode(text: Column, tokenizer_file: str) -> Column:
@@ -171,13 +171,11 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(file)
         for texts in batches:
-            found = [
-                ids for at in range(0, len(texts), TOGETHER) for ids in tokenizer.encode(texts[at : at + TOGETHER].to_pylist())
-            ]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-            yield pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32))
-            )
+            for at in range(0, len(texts), TOGETHER):
+                found = list(tokenizer.encode(texts[at : at + TOGETHER].to_pylist()))
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
+                values = np.frombuffer(b"".join(found), dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
     return token_ids(text)
 
@@ -195,7 +193,7 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _tokenizer(file).bytes
         table = [known.get(i, b"") for i in range(max(known) + 1)] + [b""]
-        for lists in batches:
+        for lists in (batch[at : at + TOGETHER] for batch in batches for at in range(0, len(batch), TOGETHER)):
             texts = []
             for found in lists:
                 values = found.values
