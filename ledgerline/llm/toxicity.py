@@ -140,7 +140,8 @@ def _telling_terms(examples: DataFrame, most: int, lift: float = 5.0, surprise:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few examples at a time: their terms in context take far more room than the texts.
+        for batch in (b.slice(at, 100) for b in batches for at in range(0, b.num_rows, 100)):
             clean, toxic, contexts = Counter(), Counter(), set()
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 found = terms(text).keys()
