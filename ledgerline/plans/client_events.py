@@ -25,6 +25,7 @@ from ledgerline.operators.joins import join_account_transactions, join_clients_a
 from ledgerline.operators.messages import JSON_OPTIONS, keyed_json_messages
 from ledgerline.operators.sections import account_sections, client_sections, transaction_sections
 from ledgerline.sources.tables import BankSources, source_transactions
+from ledgerline.workspace import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -140,66 +141,69 @@ def multi_sink_check(written: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def document_sizes(sources: BankSources) -> DataFrame:
-    """``client_id`` and ``n``, the number of elements of each client's document.
+def _rows_per_account(transactions: DataFrame) -> DataFrame:
+    return transactions.groupBy("account_id").agg(F.count(F.lit(1)).alias("_tx"))
+
 
-    Computed from counts, not from joined rows: an account row contributes
-    its account's transaction count (at least one element), a client row the
-    sum over its matching account rows (one element when none matches).
-    Transactions are only counted per account, which combines map-side, so
-    no section crosses a shuffle.
+def _client_row_sizes(sources: BankSources, counts: DataFrame) -> DataFrame:
+    """For each client row, the elements it adds to its document and what its account lacks.
+
+    An account row contributes its account's transaction count (at least one
+    element), a client row the sum over its matching account rows (one
+    element when none matches). ``counts`` holds the transaction rows per account.
     """
-    tx_counts = (
-        sources.transactions.where(F.col("account_id").isNotNull())
-        .groupBy(F.col("account_id").alias("_counted"))
-        .agg(F.count(F.lit(1)).alias("_tx"))
-    )
-    per_account = (
+    known = (
         sources.accounts.where(F.col("account_id").isNotNull())
-        .select(F.col("account_id").alias("_account"))
-        .join(tx_counts, F.col("_account") == F.col("_counted"), "left")
-        .groupBy("_account")
-        .agg(F.sum(F.coalesce(F.col("_tx"), F.lit(1))).alias("_elements"))
+        .groupBy(F.col("account_id").alias("_account"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    per_client_row = sources.clients.join(per_account, F.col("acc_id") == F.col("_account"), "left").select(
-        "client_id", F.coalesce(F.col("_elements"), F.lit(1)).alias("_n")
+    counted = known.join(
+        counts.withColumnRenamed("account_id", "_counted"), F.col("_account") == F.col("_counted"), "left"
+    ).select("_account", "_rows", "_tx")
+    return sources.clients.join(counted, F.col("acc_id") == F.col("_account"), "left").select(
+        "client_id",
+        F.coalesce(F.col("_rows") * F.coalesce(F.col("_tx"), F.lit(1)), F.lit(1)).alias("n"),
+        F.col("_account").isNull().alias("no_account"),
+        (F.col("_account").isNotNull() & F.col("_tx").isNull()).alias("no_transactions"),
     )
-    return per_client_row.groupBy("client_id").agg(F.sum("_n").cast("long").alias("n"))
+
+
+def document_sizes(sources: BankSources) -> DataFrame:
+    """``client_id`` and ``n``, the number of elements of each client's document.
+
+    Computed from counts, not from joined rows: transactions are only counted
+    per account, which combines map-side, so no section crosses a shuffle.
+    """
+    rows = _client_row_sizes(sources, _rows_per_account(sources.transactions))
+    return rows.groupBy("client_id").agg(F.sum("n").cast("long").alias("n"))
 
 
 def join_coverage(sources: BankSources) -> DataFrame:
-    """How the job's joins cover the inputs, as one row of counts."""
-    from ledgerline.operators.quality import clients_without_account, distinct_keys, orphan_transactions
+    """How the job's joins cover the inputs, as one row of counts.
 
-    per_client = document_sizes(sources)
-    docs = per_client.agg(
-        F.count(F.lit(1)).alias("events"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("elements"),
-        F.max("n").cast("int").alias("longest"),
-    )
-    without_account = clients_without_account(sources.clients, sources.accounts).agg(
-        F.count(F.lit(1)).alias("clients_without_account")
-    )
-    account_keys = distinct_keys(sources.accounts, "account_id", "_account")
-    tx_keys = distinct_keys(sources.transactions, "account_id", "_tx")
-    matched_accounts = account_keys.join(tx_keys, F.col("_account") == F.col("_tx"), "left").select(
-        "_account", F.col("_tx").isNotNull().alias("_has_tx")
-    )
-    without_tx = (
-        sources.clients.join(matched_accounts, F.col("acc_id") == F.col("_account"), "inner")
-        .where(~F.col("_has_tx"))
-        .agg(F.count(F.lit(1)).alias("clients_without_transactions"))
-    )
-    orphans = orphan_transactions(sources.transactions, sources.accounts, sources.clients).agg(
-        F.count(F.lit(1)).alias("transactions_without_event")
+    The transactions are read once, to count them per account; every figure
+    comes from these counts.
+    """
+    from ledgerline.operators.quality import distinct_keys
+
+    counts = cut_lineage(_rows_per_account(sources.transactions))
+    per_client = _client_row_sizes(sources, counts).groupBy("client_id").agg(
+        F.sum("n").alias("n"),
+        F.count_if("no_account").alias("no_account"),
+        F.count_if("no_transactions").alias("no_transactions"),
     )
-    one = docs.select(
-        F.col("events").cast("long"), "elements", "longest",
-        without_account.scalar().cast("long").alias("clients_without_account"),
-        without_tx.scalar().cast("long").alias("clients_without_transactions"),
-        orphans.scalar().cast("long").alias("transactions_without_event"),
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    reachable = distinct_keys(sources.clients, "acc_id", "_held").join(
+        distinct_keys(sources.accounts, "account_id", "_known"), F.col("_held") == F.col("_known"), "left_semi"
     )
-    return one
+    orphans = counts.join(reachable, F.col("account_id") == F.col("_held"), "left_anti").agg(total("_tx"))
+    return per_client.agg(
+        F.count(F.lit(1)).alias("events"),
+        total("n").alias("elements"),
+        F.max("n").cast("int").alias("longest"),
+        total("no_account").alias("clients_without_account"),
+        total("no_transactions").alias("clients_without_transactions"),
+    ).select("*", orphans.scalar().alias("transactions_without_event"))
 
 
 def client_events_from_csv(
