@@ -18,7 +18,7 @@ from ledgerline.operators import changes, documents, envelope, households, ledge
 from ledgerline.operators.joins import join_account_transactions, join_clients_accounts
 from ledgerline.operators.messages import decode_event_messages, keyed_json_messages, legacy_event_messages
 from ledgerline.plans import client_events as job
-from ledgerline.plans.incremental import run_incremental
+from ledgerline.plans import incremental
 from ledgerline.sources.catalog import save_catalog_table
 from ledgerline.sources.landing import file_validation_report, land_transactions
 from ledgerline.sources.tables import read_bank_sources, read_table, source_transactions
@@ -312,12 +312,17 @@ def shared_account_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_events_incremental(spark: SparkSession, folder: str, batches_per_run: int = 1200) -> DataFrame:
     """Documents kept current by applying load-day batches in order from a new state."""
-    table = run_incremental(
+    table = incremental.run_incremental(
         spark, read_bank_sources(spark, folder), work_folder(spark, "client-events-state"), batches_per_run
     )
     return documents.show_documents(table.read())
 
 
+def events_per_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Message traffic of the daily job: events and elements that each load day's batch republishes."""
+    return incremental.events_per_load_day(read_bank_sources(spark, folder))
+
+
 def _landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return land_transactions(
         spark,

@@ -25,6 +25,7 @@ JOBS = {
     "clients_without_account": jobs.clients_without_account,
     "orphan_transactions": jobs.orphan_transactions,
     "event_join_coverage": jobs.event_join_coverage,
+    "events_per_load_day": jobs.events_per_load_day,
     "accounts_without_transactions": jobs.accounts_without_transactions,
     "unreferenced_accounts": jobs.unreferenced_accounts,
     "shared_accounts": jobs.shared_accounts,
