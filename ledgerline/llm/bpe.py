@@ -187,12 +187,11 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     null ids are skipped. Null for a null array.
     """
     with open(tokenizer_file, "rb") as f:
-        file = f.read()
+        known = _tokenizer(f.read()).bytes
+    table = [known.get(i, b"") for i in range(max(known) + 1)] + [b""]  # the last one stands for ids without a token
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _tokenizer(file).bytes
-        table = [known.get(i, b"") for i in range(max(known) + 1)] + [b""]
         for lists in (batch[at : at + TOGETHER] for batch in batches for at in range(0, len(batch), TOGETHER)):
             texts = []
             for found in lists:
