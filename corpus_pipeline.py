@@ -50,10 +50,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text again; a null text has no tokens."""
-    file = jobs.default_tokenizer()
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text"), file).alias("ids"))
-    same = bpe.decode(F.col("ids"), file) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("restored"))
+    coded = bpe.round_trip(F.col("text"), jobs.default_tokenizer())
+    same = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", "lang", "source", "text", coded.alias("coded")).select(
+        "doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"), same.alias("restored")
+    )
 
 
 STAGES = [

@@ -146,6 +146,16 @@ class Tokenizer:
         for pieces in split:
             yield b"".join(map(self.pieces.__getitem__, pieces))
 
+    @functools.cached_property
+    def table(self) -> list[bytes]:
+        """The bytes of each token id; the last entry stands for ids without a token."""
+        return [self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)] + [b""]
+
+
+def _text(ids: np.ndarray, table: list[bytes]) -> str:
+    known = np.where((ids < 0) | (ids >= len(table)), len(table) - 1, ids)
+    return b"".join(map(table.__getitem__, known.tolist())).decode("utf-8", "replace")
+
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(file: bytes) -> Tokenizer:
@@ -156,6 +166,15 @@ def _tokenizer(file: bytes) -> Tokenizer:
 TOGETHER = 250
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch[at : at + TOGETHER] for batch in batches for at in range(0, len(batch), TOGETHER))
+
+
+def _id_lists(found: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """The token ids of a text, ``array<int>``, without added start or end tokens.
 
@@ -170,16 +189,32 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(file)
-        for texts in batches:
-            for at in range(0, len(texts), TOGETHER):
-                found = list(tokenizer.encode(texts[at : at + TOGETHER].to_pylist()))
-                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-                values = np.frombuffer(b"".join(found), dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+        for texts in _slices(batches):
+            yield _id_lists(list(tokenizer.encode(texts.to_pylist())))
 
     return token_ids(text)
 
 
+def round_trip(text: Column, tokenizer_file: str) -> Column:
+    """``struct<ids, decoded>``: the token ids of a text, as ``encode`` gives them, and what they decode to.
+
+    One worker does both, so a task needs one Python process instead of two,
+    and the ids do not travel between them.
+    """
+    with open(tokenizer_file, "rb") as f:
+        file = f.read()
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = _tokenizer(file)
+        for texts in _slices(batches):
+            found = list(tokenizer.encode(texts.to_pylist()))
+            decoded = [_text(np.frombuffer(ids, dtype=np.int32), tokenizer.table) for ids in found]
+            yield pa.StructArray.from_arrays([_id_lists(found), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode(ids: Column, tokenizer_file: str) -> Column:
     """The text of token ids, special tokens included.
 
@@ -187,21 +222,13 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     null ids are skipped. Null for a null array.
     """
     with open(tokenizer_file, "rb") as f:
-        known = _tokenizer(f.read()).bytes
-    table = [known.get(i, b"") for i in range(max(known) + 1)] + [b""]  # the last one stands for ids without a token
+        table = _tokenizer(f.read()).table
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in (batch[at : at + TOGETHER] for batch in batches for at in range(0, len(batch), TOGETHER)):
-            texts = []
-            for found in lists:
-                values = found.values
-                if values is None:
-                    texts.append(None)
-                    continue
-                values = values.fill_null(-1).to_numpy(zero_copy_only=False)
-                values = np.where((values < 0) | (values >= len(table)), len(table) - 1, values)
-                texts.append(b"".join(map(table.__getitem__, values.tolist())).decode("utf-8", "replace"))
+        for lists in _slices(batches):
+            ids = [found.values for found in lists]
+            texts = [None if i is None else _text(i.fill_null(-1).to_numpy(zero_copy_only=False), table) for i in ids]
             yield pa.array(texts, pa.string())
 
     return decoded(ids)

@@ -50,12 +50,12 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
     """Encode every document, decode it again, and give digests of both."""
     file = tokenizer_file or default_tokenizer()
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", bpe.round_trip(F.col("text"), file).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), file).cast("binary"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -57,6 +57,8 @@ def test_columns(spark, data_dir):
     got = rows.select("doc_id", bpe.encode(F.col("text"), FILE).alias("found")).select(
         "doc_id", "found", bpe.decode(F.col("found"), FILE).alias("back")
     )
+    both = rows.select("doc_id", bpe.round_trip(F.col("text"), FILE).alias("coded")).select("doc_id", "coded.*")
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, got.collect()))
     for r in got.collect():
         text = texts[r.doc_id] or ""
         assert r.found == LIBRARY.encode(text, add_special_tokens=False).ids
