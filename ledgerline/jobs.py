@@ -306,6 +306,11 @@ def balance_continuity(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.balance_continuity(read_table(spark, folder, "bank_ledger"))
 
 
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's statements with opening and closing balance and totals."""
+    return ledger.account_statements(read_table(spark, folder, "bank_ledger"), read_table(spark, folder, "bank_accounts"))
+
+
 def shared_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     return households.client_households(read_bank_sources(spark, folder).clients)
 

@@ -1,9 +1,11 @@
-"""Balance continuity against a plain walk through each account's postings. The postings are made up for the tests."""
+"""Balance continuity and statements against a plain walk through each account's postings. The postings are made up for the tests."""
 
 import random
+from datetime import date, timedelta
+from itertools import groupby
 
 from ledgerline.functions.clock import transaction_timestamp
-from ledgerline.operators.ledger import ADDING, SUBTRACTING, balance_continuity
+from ledgerline.operators.ledger import ADDING, SUBTRACTING, account_statements, balance_continuity
 
 
 def sign(kind, operation):
@@ -39,3 +41,46 @@ def test_matches_a_plain_walk(spark):
             before[account] = balance
     got = {r.trans_id: (r.signed_amount, r.previous_balance, r.follows) for r in balance_continuity(ledger).collect()}
     assert got == expected
+
+
+def test_statements_match_a_plain_walk(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        day = (date(2018, 1, 25) + timedelta(days=rng.randrange(70))).isoformat() if rng.random() < 0.95 else None
+        kind = rng.choice(["CREDIT", "DEBIT", "OTHER"])
+        account = rng.choice(["A1", "A1", "A2", "A3", None])
+        rows.append((f"L{i:03}", account, kind, None, rng.choice([None, 1.0, 2.5]), rng.choice([None, 7.0, float(i)]), day, "10:00:00"))
+    schema = "trans_id string, account_id string, type string, operation string, amount double, balance double, date string, fulltime string"
+    plans = [
+        ("A1", " monthly  issuance"), ("A1", "Weekly\tIssuance "), ("A1", "MONTHLY ISSUANCE"), ("A2", "issuance after transaction"),
+        ("A3", None), ("A3", "YEARLY"), (None, "MONTHLY ISSUANCE"), ("A4", "WEEKLY ISSUANCE"),
+    ]
+
+    def month(r):
+        first = date.fromisoformat(r[6]).replace(day=1)
+        return first, (first + timedelta(days=31)).replace(day=1) - timedelta(days=1)
+
+    def week(r):
+        first = date.fromisoformat(r[6])
+        first -= timedelta(days=first.weekday())
+        return first, first + timedelta(days=6)
+
+    expected = set()
+    for account, schedule, period in (
+        ("A1", "MONTHLY ISSUANCE", month),
+        ("A1", "WEEKLY ISSUANCE", week),
+        ("A2", "ISSUANCE AFTER TRANSACTION", lambda r: (date.fromisoformat(r[6]), date.fromisoformat(r[6]), r[0])),
+    ):
+        own = sorted((r for r in rows if r[1] == account and r[6]), key=lambda r: (r[6], r[0]))
+        opening = None
+        for n, (span, found) in enumerate(groupby(own, key=period), 1):
+            found = list(found)
+            credits, debits = (float(sum(r[4] or 0 for r in found if r[2] == kind)) for kind in ("CREDIT", "DEBIT"))
+            expected.add((account, schedule, n, span[0], span[1], len(found), credits, debits, opening, found[-1][5]))
+            opening = found[-1][5]
+    got = account_statements(
+        spark.createDataFrame(rows + rows[:20], schema), spark.createDataFrame(plans, "account_id string, frequency string")
+    ).collect()
+    assert len(got) == len(expected)
+    assert {tuple(r) for r in got} == expected
