@@ -4,12 +4,9 @@ Three kinds are secrets by their form alone: assignments to a password-like
 name, access key ids, and long hexadecimal strings. Other parts of a
 credential are too common to report on their own: account names, long random
 strings, web addresses. Such a weak candidate is reported only where the
-parts that complete it stand nearby in the same scope, the run of text between
-two blank lines: a name needs a secret, a random string needs a name or key
-id, and an address needs both.
-
-The parts of a text are joined as intervals: each reaches ``REACH`` characters
-to either side.
+parts that complete it stand in the same scope, the run of text between two
+blank lines: a name needs a secret, a random string needs a name or key id,
+and an address needs both. Parts that overlap don't complete each other.
 """
 
 import re
@@ -29,59 +26,70 @@ NAME = re.compile(
     r"""(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+_.-]{3,}""",
     re.IGNORECASE | re.ASCII,
 )
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[a-z+/]*[A-Z0-9])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])")
+RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+#: Strings of this form need less proof of being random: most access keys have secrets of 40 characters.
+KEY_SECRET = re.compile(r"(?=[a-z+/]*[A-Z0-9])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}")
+#: Places inside a word where small letters, capitals and digits take turns; a capital may start a word.
+TURN = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z])(?=[0-9])")
+#: Characters of a random string for each such place, at most; words, paths and names have more.
+PER_TURN = 6
 ADDRESS = re.compile(r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{4,}""")
 BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "name", "random", "address")
 BASE_KINDS = KINDS[:3]
-#: Characters to either side of a part within which its complement is looked for.
-REACH = 300
 
 Span = tuple[int, int, int]
 
 
 class _Parts:
-    """Spans of one role; tells whether one lies near a place in the same scope."""
+    """Spans of one role by scope; tells whether a scope holds one apart from a given span."""
 
-    def __init__(self, spans: list[Span]):
-        self.spans = sorted(spans)
-        self.longest = max((end - start for start, _, end in self.spans), default=0)
+    def __init__(self, spans: list[Span], breaks: list[int]):
+        self.breaks = breaks
+        self.ends: dict[int, tuple[int, int]] = {}  # the first end and the last start in each scope
+        for start, _, end in spans:
+            scope = bisect_left(breaks, start)
+            first, last = self.ends.get(scope, (end, start))
+            self.ends[scope] = min(first, end), max(last, start)
 
-    def near(self, span: Span, breaks: list[int]) -> bool:
+    def complete(self, span: Span) -> bool:
         start, _, end = span
-        at = bisect_left(self.spans, (start - REACH - self.longest, 0, 0))
-        while at < len(self.spans) and self.spans[at][0] <= end + REACH:
-            other_start, _, other_end = other = self.spans[at]
-            at += 1
-            apart = other_end <= start or end <= other_start
-            if other == span or not apart or other_end < start - REACH:
-                continue
-            between = sorted((start, other_start))
-            if bisect_left(breaks, between[0]) == bisect_left(breaks, between[1]):
-                return True
-        return False
+        found = self.ends.get(bisect_left(self.breaks, start))
+        return found is not None and (found[0] <= start or end <= found[1])
+
+
+def _is_random(word: str) -> bool:
+    return bool(KEY_SECRET.fullmatch(word)) or len(TURN.findall(word)) * PER_TURN >= len(word)
+
+
+def _randoms(text: str, base: list[Span]) -> list[Span]:
+    """Random strings in the text between the spans already found."""
+    found, done = [], 0
+    for start, _, end in [*sorted(base), (len(text), 0, len(text))]:
+        if start > done:
+            found += [(m.start(), 4, m.end()) for m in RANDOM.finditer(text, done, start) if _is_random(m[0])]
+        done = max(done, end)
+    return found
 
 
 def _linked(text: str, base: list[Span]) -> list[Span]:
-    """Weak candidates whose complementary parts stand nearby."""
+    """Weak candidates whose complementary parts stand in the same scope."""
     assigned = ":" in text or "=" in text
     names = [(m.start(), 3, m.end()) for m in NAME.finditer(text)] if assigned else []
-    owners = _Parts([s for s in base if s[1] == 1] + names)
-    if not owners.spans:
+    owning = [s for s in base if s[1] == 1] + names
+    if not owning:
         return []
-    strong = [s for s in base if s[1] != 1]
-    taken = [(start, end) for start, _, end in strong]
-    free = lambda start, end: not any(a < end and start < b for a, b in taken)
-    randoms = [(m.start(), 4, m.end()) for m in RANDOM.finditer(text) if free(*m.span())]
-    secrets = _Parts(strong + randoms)
-    if not secrets.spans:
+    randoms = _randoms(text, base)
+    secret = [s for s in base if s[1] != 1] + randoms
+    if not secret:
         return []
     breaks = [m.start() for m in BLANK_LINE.finditer(text)]
-    found = [s for s in names if secrets.near(s, breaks)] + [s for s in randoms if owners.near(s, breaks)]
+    owners, secrets = _Parts(owning, breaks), _Parts(secret, breaks)
+    found = [s for s in names if secrets.complete(s)] + [s for s in randoms if owners.complete(s)]
     addresses = [(m.start(), 5, m.end()) for m in ADDRESS.finditer(text)]
-    return found + [s for s in addresses if owners.near(s, breaks) and secrets.near(s, breaks)]
+    return found + [s for s in addresses if owners.complete(s) and secrets.complete(s)]
 
 
 def find_spans(text: str | None) -> list[Span]:
