@@ -1,7 +1,9 @@
 """Licence statements in documents, by a trained paragraph classifier.
 
 A multinomial logistic regression over sparse word n-grams assigns each
-paragraph (line) to a licence family or to ``unknown``. It learns from known
+paragraph to a licence family or to ``unknown``. A line can be a paragraph, and
+so can neighbouring lines without a blank one between them, as a notice may be
+wrapped. It learns from known
 notices, whole, shortened and inside other words, and from other texts,
 among them a sample of the corpus. Its probabilities are calibrated by a
 temperature on examples it did not learn from. A prediction counts only if a
@@ -63,7 +65,9 @@ class LicenceModel:
 
     def classify(self, paragraph: str) -> tuple[str, float, float]:
         """Family, its probability, and how well a notice confirms it; ``unknown`` where either is too low."""
-        words = WORD.findall(paragraph.lower())
+        return self.classify_words(WORD.findall(paragraph.lower()))
+
+    def classify_words(self, words: list[str]) -> tuple[str, float, float]:
         if self.telling.isdisjoint(words):
             return UNKNOWN, 1.0, 0.0
         chances = self.probabilities(words)
@@ -74,6 +78,50 @@ class LicenceModel:
         confirmed = self.confirmation(family, words)
         return (family, chance, confirmed) if confirmed >= CONFIRMED else (UNKNOWN, float(chances[-1]), confirmed)
 
+    def statements(self, text: str) -> list[tuple[int, int, str, float, float]]:
+        """First and last line of each statement in a text, with its family, probability and confirmation."""
+        lines = text.split("\n")
+        words = [WORD.findall(line.lower()) for line in lines]
+        found = [(n, n, *c) for n, w in enumerate(words) if (c := self.classify_words(w))[0] != UNKNOWN]
+        # Wrapped notices stand between statements already found and lines without words, such as blank ones.
+        taken = {n for n, *_ in found}
+        telling = [not self.telling.isdisjoint(w) for w in words]
+        first = 0
+        for n in range(len(lines) + 1):
+            if n == len(lines) or n in taken or not words[n]:
+                if any(telling[first:n]):
+                    found += self._wrapped(words, telling, first, n)
+                first = n + 1
+        return sorted(found)
+
+    def _wrapped(self, words: list[list[str]], telling: list[bool], first: int, end: int) -> Iterator[tuple[int, int, str, float, float]]:
+        """Statements that take several of the lines from ``first`` to before ``end``."""
+        longest = max(len(n) for notices in self.notices.values() for n in notices)
+        while first < end:
+            best, inner, between = None, [], telling[first]
+            for last in range(first + 1, end):
+                between = between or telling[last]
+                # A notice reaches at most its own length into the outer lines.
+                if between:
+                    here = self.classify_words([*words[first][-longest:], *inner, *words[last][:longest]])
+                    if here[0] != UNKNOWN and (best is None or here[2] > best[3]):
+                        best = last, *here
+                inner += words[last]
+                if len(inner) > longest:
+                    break
+            if best is None:
+                first += 1
+                continue
+            # Lines before the notice don't belong to it.
+            last, family, _, confirmed = best
+            while first + 1 < last:
+                later = self.classify_words([w for line in words[first + 1 : last + 1] for w in line[:longest]])
+                if later[0] != family or later[2] < confirmed:
+                    break
+                first, best = first + 1, (last, *later)
+            yield first, *best
+            first = last + 1
+
 
 def _examples(others: list[str], rng: random.Random) -> list[tuple[list[str], str]]:
     """Word lists with their families: notices with words before and after or a few left out, and other texts."""
@@ -152,15 +200,15 @@ def licence_statements(text: Column, model: LicenceModel) -> Column:
     )
 
     def statements(document: str | None) -> list[dict]:
-        found, start = [], 0
-        for line in (document or "").split("\n"):
-            family, chance, confirmed = model.classify(line)
-            if family != UNKNOWN:
-                found.append(
-                    {"start": start, "end": start + len(line), "family": family, "probability": chance, "confirmation": confirmed}
-                )
-            start += len(line) + 1
-        return found
+        text = document or ""
+        found = model.statements(text)
+        if not found:
+            return []
+        starts = [0, *(m.end() for m in re.finditer("\n", text)), len(text) + 1]
+        return [
+            {"start": starts[first], "end": starts[last + 1] - 1, "family": family, "probability": chance, "confirmation": confirmed}
+            for first, last, family, chance, confirmed in found
+        ]
 
     @F.arrow_udf(FOUND)
     def licences(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
