@@ -7,6 +7,9 @@ substrings of ``q`` characters, and these lie on neighbouring diagonals
 q-grams are counted in overlapping bands of diagonals, only bands that reach
 the bound are kept, and a banded alignment decides on them.
 
+A document may quote only a part of a long benchmark text. So overlapping
+windows of it are looked for as well, each with its own number of edits.
+
 Case, white space and ASCII punctuation don't count. Most documents share no
 q-gram with any benchmark text; a small table of hashes tells this at once.
 """
@@ -21,6 +24,9 @@ from pyspark.sql import functions as F
 Q = 8
 #: Edits allowed in a passage, as a share of the benchmark text's length.
 EDITS = 0.1
+#: Bytes in a window of a longer benchmark text, and from one window to the next.
+WINDOW = 200
+STEP = 25
 FILTER_BITS = 20
 #: Benchmark text dealt with at once, in bytes; a larger benchmark takes more passes.
 BYTES_PER_PASS = 16 << 20
@@ -57,8 +63,20 @@ class PassageIndex:
             if len(data) >= Q:
                 texts.setdefault(data, []).append(item)
         self.texts, self.items = list(texts), [sorted(x) for x in texts.values()]
-        self.edits = np.array([min(int(EDITS * len(t)), (len(t) - Q) // Q) for t in self.texts], dtype=np.int64)
-        self.bounds = np.array([len(t) for t in self.texts], dtype=np.int64) - Q + 1 - Q * self.edits
+        # What is looked for: first the whole texts, then the windows of each, the last one up to the text's end.
+        sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
+        self.windows = np.where(sizes > WINDOW, -(-(sizes - WINDOW) // STEP) + 1, 0)
+        self.first_window = len(sizes) + np.cumsum(self.windows) - self.windows
+        text_of = np.repeat(np.arange(len(sizes)), self.windows)
+        number = np.arange(len(text_of)) + len(sizes) - self.first_window[text_of]
+        self.text_of = np.concatenate([np.arange(len(sizes)), text_of])
+        self.starts = np.concatenate([np.zeros_like(sizes), np.minimum(number * STEP, sizes[text_of] - WINDOW)])
+        self.sizes = np.concatenate([sizes, np.full(len(text_of), WINDOW)])
+        self.edits = np.minimum((EDITS * self.sizes).astype(np.int64), (self.sizes - Q) // Q)
+        self.bounds = self.sizes - Q + 1 - Q * self.edits
+        # The fewest shared q-grams with which a text or one of its windows can be found.
+        self.least = self.bounds[: len(sizes)].copy()
+        np.minimum.at(self.least, text_of, self.bounds[len(sizes) :])
         grams = np.concatenate([_grams(t) for t in self.texts] or [np.zeros(0, "<u8")])
         owner = np.repeat(np.arange(len(self.texts)), [len(t) - Q + 1 for t in self.texts])
         place = np.concatenate([np.arange(len(t) - Q + 1) for t in self.texts] or [np.zeros(0, np.int64)])
@@ -68,8 +86,8 @@ class PassageIndex:
         self.filter[_slot(self.grams)] = True
 
     def _shared(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Benchmark text and diagonal of every shared q-gram."""
-        owners, diagonals = [], []
+        """Part (whole text or window) and diagonal of every shared q-gram, for texts that share enough of them."""
+        owners, places, diagonals = [], [], []
         for at in range(0, len(data), PIECE):
             grams = _grams(data[at : at + PIECE + Q - 1])
             some = np.flatnonzero(self.filter[_slot(grams)])
@@ -77,8 +95,22 @@ class PassageIndex:
             many = np.searchsorted(self.grams, grams[some], side="right") - first
             hits = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
             owners.append(self.owner[hits])
-            diagonals.append(np.repeat(some + at, many) - self.place[hits])
-        return np.concatenate(owners), np.concatenate(diagonals)
+            places.append(self.place[hits])
+            diagonals.append(np.repeat(some + at, many) - places[-1])
+        owner, place, diagonal = map(np.concatenate, (owners, places, diagonals))
+        distinct, of, shared = np.unique(owner, return_inverse=True, return_counts=True)
+        enough = (shared >= self.least[distinct])[of]
+        owner, place, diagonal = owner[enough], place[enough], diagonal[enough]
+        parts, moved = [owner], [diagonal]
+        for back in range(-1, WINDOW // STEP):  # the last window may start earlier than a full step
+            number = place // STEP - back
+            inside = np.flatnonzero((number >= 0) & (number < self.windows[owner]))
+            part = self.first_window[owner[inside]] + number[inside]
+            start = self.starts[part]
+            held = (start <= place[inside]) & (place[inside] <= start + WINDOW - Q)
+            parts.append(part[held])
+            moved.append((diagonal[inside] + start)[held])
+        return np.concatenate(parts), np.concatenate(moved)
 
     def _aligned(self, text: bytes, data: bytes, low: int, high: int, most: int) -> tuple[int, int, int] | None:
         """The best passage of ``data`` on the diagonals from low to high: (edits, start, end), within ``most`` edits."""
@@ -104,23 +136,31 @@ class PassageIndex:
         return int(cost[j]), int(max(0, start[j])), int(min(len(data), low + len(text) + j))
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """(item, start, end, edits) of the best passage for every benchmark text found; places in code points."""
+        """(item, start, end, edits) of a passage for every benchmark text found; places in code points.
+
+        It is the best passage for the whole text, or else one for the window that shares most with the document.
+        """
         if not text or not self.texts:
             return []
         lowered = _lower(text)
         data = lowered.translate(None, DROPPED)
-        owners, diagonals = self._shared(data)
-        if not len(owners):
+        parts, diagonals = self._shared(data)
+        if not len(parts):
             return []
-        widths = self.edits[owners] + 1
-        bands = np.stack([owners, diagonals // widths], axis=1)
+        bands = np.stack([parts, diagonals // (self.edits[parts] + 1)], axis=1)
         bands, counts = np.unique(bands, axis=0, return_counts=True)
         best: dict[int, tuple[int, int, int]] = {}
-        after = np.concatenate([np.where((bands[1:] == bands[:-1] + [0, 1]).all(axis=1), counts[1:], 0), [0]])
-        for n in np.flatnonzero(counts + after >= self.bounds[bands[:, 0]]).tolist():
-            owner, band = bands[n].tolist()
-            most = int(self.edits[owner])
-            found = self._aligned(self.texts[owner], data, band * (most + 1), (band + 2) * (most + 1) - 1, most)
+        counts = counts + np.concatenate([np.where((bands[1:] == bands[:-1] + [0, 1]).all(axis=1), counts[1:], 0), [0]])
+        likely = np.flatnonzero(counts >= self.bounds[bands[:, 0]])
+        whole = bands[likely, 0] < len(self.texts)
+        windows = likely[~whole]
+        for n in [*likely[whole].tolist(), *windows[np.argsort(-counts[windows], kind="stable")].tolist()]:
+            part, band = bands[n].tolist()
+            owner, most, start = int(self.text_of[part]), int(self.edits[part]), int(self.starts[part])
+            if part >= len(self.texts) and owner in best:
+                continue
+            sought = self.texts[owner][start : start + int(self.sizes[part])]
+            found = self._aligned(sought, data, band * (most + 1), (band + 2) * (most + 1) - 1, most)
             if found and (owner not in best or found < best[owner]):
                 best[owner] = found
         if not best:
@@ -151,7 +191,10 @@ def _passages(text: Column, index) -> Column:
 
 
 def benchmark_passages(text: Column, benchmark: DataFrame) -> Column:
-    """The benchmark texts that a document holds, with the place of each and its number of edits.
+    """The benchmark texts that a document holds or quotes at length, with the place of each and its number of edits.
+
+    Of texts with more than ``WINDOW`` letters and digits, a window is enough;
+    place and edits are then those of the window.
 
     ``benchmark`` has ``item_id`` and ``text``. Equal texts are all reported.
     Texts that are null or have fewer than 8 letters and digits are never

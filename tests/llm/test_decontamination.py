@@ -45,6 +45,20 @@ def test_matches_plain_search(seed):
         assert got == expected
 
 
+def test_quoted_parts_of_long_texts():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(500)]
+    index = decontamination.PassageIndex([(1, " ".join(words)), (2, " ".join(words[:70]))])
+    other = " ".join("".join(rng.choices("qrstuvwxyz", k=6)) for _ in range(80))
+    for at in range(0, 401, 23):
+        quote = " ".join(words[at : at + 100])
+        found = {item: (start, end, edits) for item, start, end, edits in index.find(f"{other} {quote} {other}")}
+        start, end, edits = found[1]
+        assert len(other) < start < end <= len(other) + 1 + len(quote) and edits == 0
+    assert [item for item, *_ in index.find(f"{other} {' '.join(words[7:63])} {other}")] == [1, 2]
+    assert index.find(f"{other} {' '.join(words[200:215])} {other}") == []
+
+
 def test_places(spark):
     item = "The quick brown fox jumps over the lazy dog near the river bank."
     texts = [f"Éé — intro. {item} End.", item.lower().replace(" ", "\n"), None, "", "nothing here " * 20_000, item[:30]]
