@@ -1,7 +1,8 @@
 """The operators run over a folder of tables: ``(spark, folder) -> DataFrame``.
 
 Each function covers its whole table. ``folder`` holds Parquet tables named
-``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``.
+``documents``, ``embeddings``, ``pages``, ``benchmark``, ``labels`` and
+``conversations``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, language_id, licences, quality, secrets, simhash, topk, toxicity, warc
+from ledgerline.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    language_id,
+    licences,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    topk,
+    toxicity,
+    warc,
+)
 from ledgerline.llm.samples import held_out
 from ledgerline.workspace import work_folder
 
@@ -20,9 +34,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,3 +164,30 @@ def licensed_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = licences.licence_statements(F.col("text"), licences.fit(docs))
     return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack the tokens of every document, each followed by token 1, into sequences of at most 4096."""
+    file = tokenizer_file or default_tokenizer("word_bpe_49k.json")
+    docs = read_table(spark, folder, "documents")
+    pieces = docs.select("doc_id", F.explode(packing.token_pieces(F.col("text"), file, end=1, capacity=4096)).alias("p"))
+    described = pieces.select("doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
+    return packing.pack(described, capacity=4096).select(
+        "item.doc_id", "item.piece", "item.start", F.col("item.length").cast("long").alias("length"), "item.ids_crc32",
+        "sequence_id", "offset",
+    )
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster the embeddings of 64 components, as integers, around 40 centroids that move 5 times."""
+    embedding = F.col("embedding")
+    vectors = read_table(spark, folder, "embeddings").where(F.size(embedding) == 64)
+    vectors = vectors.select("vec_id", topk.integer_vector(embedding).alias("vector"))
+    found, centroids = clustering.cluster(vectors, k=40, rounds=5, seed=2)
+    written = [(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())]
+    digests = spark.createDataFrame(written, "cluster int, written string").select(
+        "cluster", F.sha2(F.col("written").cast("binary"), 256).alias("centroid_sha256")
+    )
+    return clustering.with_inertia(found).join(F.broadcast(digests), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
