@@ -17,6 +17,7 @@ import functools
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -41,59 +42,121 @@ CHILDREN = 30
 #: Words whose tokens a worker remembers.
 WORDS = 600_000
 #: Texts encoded together.
-TOGETHER = 250
+TOGETHER = 1000
+
+
+#: Marks that are tokens of their own when they follow a word of letters.
+MARKS = ".,;:!?"
+ENDINGS = frozenset(MARKS)
+
+
+class Encoder:
+    """A tokenizer that drops white space and lets no token reach across it, so that each distinct word is encoded once."""
+
+    def __init__(self, file: bytes):
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
+
+        self.tokenizer, self.plain = Tokenizer.from_buffer(file), Tokenizer.from_buffer(file)
+        for tokenizer in (self.tokenizer, self.plain):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        # Words of the letters a to z need no normalizing and no splitting, which take almost half of the time.
+        self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: Recent[str, bytes] = Recent(WORDS)
+
+    def _each(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known.new[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _together(self, words: list[str]) -> None:
+        """Words of the letters a to z, encoded as one text, which is faster; the tokens that end a word tell them apart."""
+        for at in range(0, len(words), 500):
+            some = words[at : at + 500]
+            found = self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(found[0].ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            whole = ids.tobytes()
+            self.known.new.update(zip(some, [whole[a:b] for a, b in zip([0, *ends], ends)]))
+
+    def _learn(self, words: list[str]) -> None:
+        """Have the tokens of all these words in ``known.new``."""
+        self.known.forget()
+        ids = self.known.new
+        plain, marked, others = set(), [], []
+        for word in self.known.missing(words):
+            if word.isascii() and word.isalpha() and word.islower():
+                plain.add(word)
+            elif word[-1:] in ENDINGS and normalize("NFC", word.rstrip(MARKS)).lower().isalpha():
+                marked.append(word)
+            else:
+                others.append(word)
+        new = self.known.missing({part for word in marked for part in (word.rstrip(MARKS), word[len(word.rstrip(MARKS)) :])})
+        for word in new.difference(plain, others):
+            plain.add(word) if word.isascii() and word.isalpha() and word.islower() else others.append(word)
+        self._together(list(plain))
+        self._each(others)
+        for word in marked:
+            letters = word.rstrip(MARKS)
+            ids[word] = ids[letters] + ids[word[len(letters) :]]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of each text; null counts as empty."""
+        texts = pc.replace_substring(texts.fill_null(""), "\n", " ")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are not found in other letters' case
+            texts = pc.ascii_lower(texts)
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        # One string is far faster to hand over to Python than many.
+        together = pc.binary_join(pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary), " ")
+        distinct = together[0].as_py().split(" ")
+        self._learn(distinct)
+        found = [self.known.new[word] for word in distinct]
+        ids = np.frombuffer(b"".join(found), dtype="<u4")
+        counts = np.array([len(i) // 4 for i in found], dtype=np.int64)
+        starts = np.cumsum(counts) - counts
+        place = words.indices.to_numpy()
+        sizes = counts[place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        whole = ids[np.repeat(starts[place] - ends[:-1], sizes) + np.arange(ends[-1])]
+        borders = ends[np.cumsum(np.concatenate([[0], split.value_lengths().to_numpy()]))]
+        return (whole[a:b] for a, b in zip(borders[:-1], borders[1:]))
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(file: bytes):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_buffer(file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, Recent(WORDS)
-
-
-def _token_ids(texts: list[str | None], file: bytes) -> Iterator[bytes]:
-    """The token ids of texts, as 32-bit numbers in a row.
-
-    The tokenizer drops white space and lets no token reach across it, so
-    texts are encoded word by word, and each distinct word once.
-    """
-    tokenizer, known = _encoder(file)
-    split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-    new = list(known.missing(set().union(*split)))
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known.new[word] = np.array(found.ids, dtype="<u4").tobytes()
-    for words in split:
-        yield b"".join(map(known.new.__getitem__, words))
+def _encoder(file: bytes) -> Encoder:
+    return Encoder(file)
 
 
 def token_pieces(text: Column, tokenizer_file: str, end: int, capacity: int) -> Column:
     """A text's tokens in pieces, ``array<struct<piece, start, length, ids>>``.
 
     ``tokenizer_file`` names a file of the tokenizers library, of a kind that
-    drops white space. The token ``end`` follows the text. A text with more
+    drops white space and marks the ends of words. The token ``end`` follows the text. A text with more
     than ``capacity`` tokens is cut into pieces of that many; the last may be
     shorter. ``ids`` are unsigned 32-bit numbers, least byte first. A null
     text counts as empty and has one piece, with the end token alone.
     """
     with open(tokenizer_file, "rb") as f:
         file = f.read()
-    last = np.array([end], dtype="<u4").tobytes()
+    last = np.array([end], dtype="<u4")
     kind = "array<struct<piece:int,start:long,length:int,ids:binary>>"
 
     @F.arrow_udf(kind)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(file)
         for batch in batches:
             for at in range(0, len(batch), TOGETHER):
                 counts, starts, ids = [0], [], []
-                for found in _token_ids(batch[at : at + TOGETHER].to_pylist(), file):
-                    found += last
-                    own = range(0, len(found), 4 * capacity)
+                for found in encoder.encode(batch[at : at + TOGETHER]):
+                    own = range(0, len(found) + 1, capacity)
+                    found = np.concatenate([found, last]).tobytes()
                     counts.append(len(own))
-                    starts += [start // 4 for start in own]
-                    ids += [found[start : start + 4 * capacity] for start in own]
+                    starts += own
+                    ids += [found[4 * start : 4 * (start + capacity)] for start in own]
                 place = np.array(starts, dtype=np.int64)
                 columns = [
                     pa.array((place // capacity).astype(np.int32)),

@@ -18,10 +18,13 @@ class Recent(Generic[Key, Value]):
         self.new: dict[Key, Value] = {}
         self.old: dict[Key, Value] = {}
 
-    def missing(self, keys: Iterable[Key]) -> set[Key]:
-        """Those of the keys whose value is not remembered; the others can be read from ``new`` until the next call."""
+    def forget(self) -> None:
+        """Make room if the newer half is full."""
         if len(self.new) > self.half:
             self.old, self.new = self.new, {}
+
+    def missing(self, keys: Iterable[Key]) -> set[Key]:
+        """Those of the keys whose value is not remembered; the others are in ``new`` until the next ``forget``."""
         absent = set(keys).difference(self.new)
         again = {key: self.old[key] for key in absent if key in self.old}
         self.new |= again

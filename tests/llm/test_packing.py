@@ -15,6 +15,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     None, "", " ", "It's 12 o'clock, isn't it?\n\nYES\tno", "é ́a  b c d\x1ce\x85f", "ΟΔΟΣ ΣΑΣ İI",
     "a<|endoftext|>b <|startoftext|>", "word " * 5000, "x" * 9000, "日本語 テキスト 👩‍👩‍👧", "ﬁ ẞ ǅ'S",
+    "One, one. ONE! one... one's, (one) क़, क़ İ; ÉTÉ, été? e\u0301t: 1, 2.",
 ]
 
 
@@ -91,6 +92,7 @@ def test_recent_forgets_the_older_half(most):
     known = Recent(most)
     for n in range(100):
         keys = {0, n}
+        known.forget()
         for key in known.missing(keys):
             known.new[key] = -key
         assert [known.new[k] for k in keys] == [-k for k in keys]
