@@ -106,40 +106,39 @@ def distinct_sequences(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _burst(rows: DataFrame, most: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Burst containers with more than ``most`` turns.
-
-    Returns the burst heads, the rows of containers small enough, and the
-    rows of the new containers.
-    """
-    first, last = F.min("ids"), F.max("ids")
+def _large_containers(rows: DataFrame, most: int) -> DataFrame:
+    """The heads of containers with more than ``most`` turns, and what all their sequences share."""
+    first = F.min("ids")
+    # The place of the first turn that differs is the length of what all share.
+    differs = F.array_position(F.zip_with(first, F.max("ids"), lambda a, b: a.eqNullSafe(b)), F.lit(False))
     sizes = rows.groupBy("head").agg(
-        F.sum(F.size("ids")).alias("turns"),
-        F.count(F.lit(1)).alias("sequences"),
+        *[F.first(c).alias(c) for c in ("above", "parent", "depth")],
         F.sum("n").alias("n_all"),
         F.min("conv").alias("smallest"),
-        # The place of the first turn that differs is the length of what all share.
-        (F.array_position(F.zip_with(first, last, lambda a, b: a.eqNullSafe(b)), F.lit(False)) - 1).cast("int").alias("shared"),
-    )
-    large = cut_lineage(sizes.where((F.col("turns") > most) & (F.col("sequences") > 1)).drop("turns", "sequences"))
-    marked = join_apart(rows, large, "head", "left")
-    small = marked.where(F.col("shared").isNull()).select(*rows.columns)
-    opened = cut_lineage(marked.where(F.col("shared").isNotNull()))
-    heads = opened.groupBy("head").agg(
-        *[F.first(c).alias(c) for c in ("above", "parent", "depth", "n_all", "smallest", "shared")],
-        F.first(F.slice("lengths", 1, F.col("shared"))).alias("lengths"),
-        F.max(F.when(F.size("ids") == F.col("shared"), F.col("ends"))).alias("ends"),
+        (differs - 1).cast("int").alias("shared"),
+        F.min_by("lengths", "ids").alias("lengths"),
+        # If a sequence ends where the others go on, it is the first in order.
+        F.when(F.size(first) == differs - 1, F.min_by("ends", "ids")).alias("ends"),
+        F.sum(F.size("ids")).alias("turns"),
+        F.count(F.lit(1)).alias("sequences"),
     )
+    large = sizes.where((F.col("turns") > most) & (F.col("sequences") > 1)).drop("turns", "sequences")
+    return cut_lineage(large.withColumn("lengths", F.slice("lengths", 1, F.col("shared"))))
+
+
+def _burst(rows: DataFrame, heads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Burst the containers under ``heads``: the rows of all others, and those of the new containers."""
+    marked = cut_lineage(join_apart(rows, heads.select("head", "smallest", "shared"), "head", "left"))
     rest = lambda c: F.slice(c, F.col("shared") + 1, F.size(c)).alias(c)
     further = F.sha2(F.concat("head", F.element_at("ids", F.col("shared") + 1)), 256)
-    dealt = opened.where(F.size("ids") > F.col("shared")).select(
+    dealt = marked.where(F.size("ids") > F.col("shared")).select(
         F.unhex(F.substring(further, 1, 32)).alias("head"),
         F.concat("above", F.array("head")).alias("above"),
         F.col("smallest").alias("parent"),
         (F.col("depth") + F.col("shared")).alias("depth"),
         rest("ids"), rest("lengths"), "n", "conv", "ends",
     )
-    return heads, small, dealt
+    return marked.where(F.col("shared").isNull()).select(*rows.columns), dealt
 
 
 def swept(rows: list[dict]) -> list[list]:
@@ -258,21 +257,20 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, most_t
     digest of the ids of the conversations that end here. An empty table has
     no beginnings.
     """
-    sequences = cut_lineage(distinct_sequences(turn_sequences(turns, conversations)))
-    rows = sequences.select(
+    sequences = distinct_sequences(turn_sequences(turns, conversations))
+    rows = cut_lineage(sequences.select(
         F.lit(b"").alias("head"),
         F.array().cast("array<binary>").alias("above"),
         F.lit(None).cast("long").alias("parent"),
         F.lit(0).alias("depth"),
         "ids", "lengths", "n", "conv", "ends",
-    )
+    ))
     containers, bursts = [], []
-    while True:
-        heads, small, rows = _burst(rows, most_turns)
+    while not (heads := _large_containers(rows, most_turns)).isEmpty():
+        small, rows = _burst(rows, heads)
         containers.append(small)
-        if rows.isEmpty():
-            break
         bursts.append(heads)
+    containers.append(rows)
     together = containers[0]
     for more in containers[1:]:
         together = together.unionByName(more)
@@ -285,7 +283,6 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, most_t
     heads = bursts[0]
     for more in bursts[1:]:
         heads = heads.unionByName(more)
-    heads = cut_lineage(heads)
     own = heads.select("above", F.lit(0).cast("long").alias("n_leaves"), _saved(F.col("lengths")).alias("saved_tokens"))
     tops = found.where(F.col("above").isNotNull()).select("above", "n_leaves", "saved_tokens").unionByName(own)
     return nodes.unionByName(_burst_nodes(heads, tops))
