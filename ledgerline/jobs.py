@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import changes, documents, envelope, households, ledger, profiling, quality, sections
+from ledgerline.operators import matching, message_parts
 from ledgerline.operators.joins import join_account_transactions, join_clients_accounts
 from ledgerline.operators.messages import decode_event_messages, keyed_json_messages, legacy_event_messages
 from ledgerline.plans import client_events as job
@@ -311,6 +312,23 @@ def account_statements(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.account_statements(read_table(spark, folder, "bank_ledger"), read_table(spark, folder, "bank_accounts"))
 
 
+def match_acquired_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients of the bank taken over, with the clients here who are the same person."""
+    return matching.match_acquired_clients(
+        read_table(spark, folder, "bank_clients_acquired"), read_table(spark, folder, "bank_clients")
+    )
+
+
+def split_client_events(
+    spark: SparkSession, folder: str, limit_bytes: int = profiling.MESSAGE_LIMIT_BYTES
+) -> DataFrame:
+    """Events published in messages within the size limit, read back and put together again."""
+    out = work_folder(spark, "client-events-parts")
+    message_parts.split_event_messages(_events(spark, folder), limit_bytes).write.json(out)
+    messages = spark.read.schema("key string, value string").json(out)
+    return message_parts.show_parts(message_parts.join_event_parts(messages))
+
+
 def shared_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     return households.client_households(read_bank_sources(spark, folder).clients)
 

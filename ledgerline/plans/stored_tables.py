@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sinks.versioned import replace_versioned_table
+from ledgerline.workspace import cut_lineage
 
 
 def merged_client_extract(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,3 +76,31 @@ def upsert_client_documents(spark: SparkSession, table: str, table_root: str, ru
     current = spark.read.table(table).select("client_id", "clientData")
     replace_versioned_table(spark, table, table_root, upserted_documents(current, run))
     return spark.read.table(table)
+
+
+def retract_closed_clients(
+    spark: SparkSession, table: str, table_root: str, clients: DataFrame, messages_folder: str
+) -> DataFrame:
+    """Withdraw the events of clients that ``clients`` no longer names.
+
+    Publishes one message per closed client, its ``client_id`` as key and a
+    null value, which tells consumers to forget the key, and removes the
+    client's document from the event table in one switch. Documents without a
+    ``client_id`` stay. Messages come first: a run that dies before the switch
+    is repeated in full, and forgetting a key twice does no harm. Returns
+    ``client_id`` and ``elements`` of the removed documents; a second run
+    finds none.
+    """
+    stored = spark.read.table(table)
+    known = clients.select(F.col("client_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    closed = cut_lineage(
+        stored.where(F.col("client_id").isNotNull())
+        .select("client_id", F.size("clientData").cast("long").alias("elements"))
+        .join(known, F.col("client_id") == F.col("_known"), "left_anti")
+    )
+    if closed.isEmpty():
+        return closed
+    messages = closed.select(F.col("client_id").alias("key"), F.lit(None).cast("string").alias("value"))
+    messages.write.mode("errorifexists").option("ignoreNullFields", "false").json(messages_folder)
+    replace_versioned_table(spark, table, table_root, stored.join(closed.select("client_id"), "client_id", "left_anti").select(*stored.columns))
+    return closed

@@ -7,7 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.event_schema import DOCUMENT_SCHEMA
-from ledgerline.plans.stored_tables import document_table_rows, merge_client_extract, upsert_client_documents
+from ledgerline.plans.stored_tables import (
+    document_table_rows,
+    merge_client_extract,
+    retract_closed_clients,
+    upsert_client_documents,
+)
 from ledgerline.schemas import CLIENTS_LAYOUT, nullable
 from ledgerline.sinks.versioned import create_versioned_table
 
@@ -41,3 +46,16 @@ def test_upsert_documents_keeps_old_clients(spark, scratch):
     got = sorted(((r["client_id"] or ""), r["from_current"]) for r in table.collect())
     assert got == [("", True), ("C1", True), ("C2", False), ("C3", True)]
     assert table.where(F.col("client_id").isNull()).count() == 1
+
+
+def test_closed_clients_are_retracted_once(spark, scratch):
+    documents = [("C1", [1, 2]), ("C2", [3]), (None, [4]), ("C3", []), ("c1", [5])]
+    create_versioned_table(spark, "retract_test", f"{scratch}/t", spark.createDataFrame(documents, "client_id string, clientData array<int>"))
+    clients = spark.createDataFrame([("C1",), ("C1",), (None,), ("C9",)], "client_id string")
+    closed = retract_closed_clients(spark, "retract_test", f"{scratch}/t", clients, f"{scratch}/messages")
+    assert sorted(map(tuple, closed.collect())) == [("C2", 1), ("C3", 0), ("c1", 1)]
+    assert {r["client_id"] for r in spark.read.table("retract_test").collect()} == {"C1", None}
+    messages = spark.read.text(f"{scratch}/messages")
+    assert sorted(r[0] for r in messages.collect()) == [f'{{"key":"{c}","value":null}}' for c in ("C2", "C3", "c1")]
+    assert retract_closed_clients(spark, "retract_test", f"{scratch}/t", clients, f"{scratch}/more").count() == 0
+    assert not os.path.exists(f"{scratch}/more")
