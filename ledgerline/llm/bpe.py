@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerline.llm.recent import Recent
+
 #: How a text is split into words before merging, in the byte-level scheme.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -32,8 +34,8 @@ WORDS = regex.compile(
 )
 #: Where a space may not start a word of its own.
 SPACED_OUT = re.compile(r" \s")
-#: Pieces and token pairs remembered by a worker; beyond it, it starts afresh.
-MEMORY = 150_000
+#: Pieces, and token pairs, that a worker remembers.
+MEMORY = 600_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -59,12 +61,13 @@ class Tokenizer:
         for rank, merge in enumerate(model["merges"]):
             a, b = merge if isinstance(merge, list) else merge.split(" ")
             self.merges[model["vocab"][a], model["vocab"][b]] = (rank, model["vocab"][a + b])
+        self.halves = {new: (pair, rank) for pair, (rank, new) in self.merges.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes |= {i: t.encode() for t, i in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.specials = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.special else None
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces: Recent[str, bytes] = Recent(MEMORY)
 
     def _merged(self, word: bytes) -> list[int]:
         """Plain BPE: merge the pair of lowest rank, leftmost first, until none is left."""
@@ -78,10 +81,32 @@ class Tokenizer:
             tokens[at : at + 2] = [new]
         return tokens
 
+    def _edge(self, token: int, side: int) -> Iterator[tuple[int, int]]:
+        """The tokens that stand at a token's first (side 0) or last (side 1) byte in turn, and the rank of the merge that ends each."""
+        until = len(self.merges)
+        while True:
+            yield token, until
+            if token not in self.halves:
+                return
+            pair, until = self.halves[token]
+            token = pair[side]
+
     def _follows(self, before: int, token: int) -> bool:
-        """Whether ``token`` stays a token of its own after ``before`` (-1: at the start of a word)."""
-        alone = [token] if before < 0 else [before, token]
-        self.pairs[before, token] = self._merged(b"".join(self.bytes[t] for t in alone)) == alone
+        """Whether ``token`` stays a token of its own after ``before`` (-1: at the start of a word).
+
+        It does not if somewhere on the way a merge across the border has its
+        turn before those that lead on to the two tokens. Of equal merges,
+        the one further left comes first.
+        """
+        if before < 0 or (-1, token) not in self.pairs:
+            self.pairs[-1, token] = self._merged(self.bytes[token]) == [token]
+        if before >= 0:
+            right = list(self._edge(token, 0))
+            self.pairs[before, token] = self.pairs[-1, token] and not any(
+                (merge := self.merges.get((x, y))) and merge[0] < x_until and merge[0] <= y_until
+                for x, x_until in self._edge(before, 1)
+                for y, y_until in right
+            )
         return self.pairs[before, token]
 
     def walk(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
@@ -130,21 +155,21 @@ class Tokenizer:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """For each text its token ids, as 32-bit numbers in a row."""
-        if len(self.pieces) > MEMORY:
-            self.pieces.clear()
-        if len(self.pairs) > 2 * MEMORY:
+        if len(self.pairs) > MEMORY:
             self.pairs.clear()
+        self.pieces.forget()
+        known = self.pieces.new
+        known |= {name: array("i", [i]).tobytes() for name, i in self.special.items()}
         split = [self.split(text or "") for text in texts]
-        new = set().union(*split).difference(self.pieces, self.special)
-        words = {piece: WORDS.findall(piece) for piece in new}
-        unseen = {w.encode(): w for found in words.values() for w in found if w not in self.pieces}
+        words = {piece: WORDS.findall(piece) for piece in self.pieces.missing(set().union(*split))}
+        unseen = {w.encode(): w for w in self.pieces.missing({w for found in words.values() for w in found})}
         for word, tokens in self.walk(unseen):
-            self.pieces[unseen[word]] = array("i", tokens).tobytes()
+            known[unseen[word]] = array("i", tokens).tobytes()
         for piece, found in words.items():
-            self.pieces[piece] = b"".join([self.pieces[w] for w in found])
-        self.pieces |= {name: array("i", [i]).tobytes() for name, i in self.special.items()}
+            if len(found) != 1:
+                known[piece] = b"".join([known[w] for w in found])
         for pieces in split:
-            yield b"".join(map(self.pieces.__getitem__, pieces))
+            yield b"".join(map(known.__getitem__, pieces))
 
     @functools.cached_property
     def table(self) -> list[bytes]:
