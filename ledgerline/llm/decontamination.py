@@ -5,10 +5,12 @@ characters by at most ``e`` edits, the two share at least ``n - q + 1 - q * e``
 substrings of ``q`` characters, and these lie on neighbouring diagonals
 (position in the document less position in the benchmark text). So shared
 q-grams are counted in overlapping bands of diagonals, only bands that reach
-the bound are kept, and a banded alignment decides on them.
+the bound are kept, and a banded alignment decides on them. A q-gram of the
+benchmark text counts once in a band, however often it is repeated there, and
+repetitive texts are counted in portions of bounded size.
 
-A document may quote only a part of a long benchmark text. So overlapping
-windows of it are looked for as well, each with its own number of edits.
+A document may quote only a part of a benchmark text. So overlapping windows
+of half its length are looked for as well, each with its own number of edits.
 
 Case, white space and ASCII punctuation don't count. Most documents share no
 q-gram with any benchmark text; a small table of hashes tells this at once.
@@ -24,9 +26,13 @@ from pyspark.sql import functions as F
 Q = 8
 #: Edits allowed in a passage, as a share of the benchmark text's length.
 EDITS = 0.1
-#: Bytes in a window of a longer benchmark text, and from one window to the next.
-WINDOW = 200
-STEP = 25
+#: The least and most bytes in a window, which is half of its benchmark text, and how many windows overlap.
+WINDOW = (60, 200)
+OVERLAP = 8
+#: Edits allowed in a window, as a share of its length: few enough for it to share half of its q-grams.
+WINDOW_EDITS = 1 / (2 * Q)
+#: Shared q-grams counted at once.
+HITS = 1 << 17
 FILTER_BITS = 20
 #: Benchmark text dealt with at once, in bytes; a larger benchmark takes more passes.
 BYTES_PER_PASS = 16 << 20
@@ -53,6 +59,19 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
 
 
+def _ranges(first: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each range, ``many`` of them."""
+    return np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """The distinct columns of a matrix with three rows."""
+    low = rows.min(axis=1, initial=0)
+    _, b, c = (rows.max(axis=1, initial=0) - low + 1).tolist()
+    keys = np.unique(((rows[0] - low[0]) * b + rows[1] - low[1]) * c + rows[2] - low[2])
+    return np.stack([keys // (b * c) + low[0], keys // c % b + low[1], keys % c + low[2]])
+
+
 class PassageIndex:
     """The q-grams of some benchmark texts, and the alignment with a document."""
 
@@ -65,14 +84,18 @@ class PassageIndex:
         self.texts, self.items = list(texts), [sorted(x) for x in texts.values()]
         # What is looked for: first the whole texts, then the windows of each, the last one up to the text's end.
         sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
-        self.windows = np.where(sizes > WINDOW, -(-(sizes - WINDOW) // STEP) + 1, 0)
+        self.window = np.clip(sizes // 2, *WINDOW)
+        self.step = self.window // OVERLAP
+        self.windows = np.where(sizes > self.window, -(-(sizes - self.window) // self.step) + 1, 0)
         self.first_window = len(sizes) + np.cumsum(self.windows) - self.windows
         text_of = np.repeat(np.arange(len(sizes)), self.windows)
         number = np.arange(len(text_of)) + len(sizes) - self.first_window[text_of]
         self.text_of = np.concatenate([np.arange(len(sizes)), text_of])
-        self.starts = np.concatenate([np.zeros_like(sizes), np.minimum(number * STEP, sizes[text_of] - WINDOW)])
-        self.sizes = np.concatenate([sizes, np.full(len(text_of), WINDOW)])
-        self.edits = np.minimum((EDITS * self.sizes).astype(np.int64), (self.sizes - Q) // Q)
+        last = (sizes - self.window)[text_of]
+        self.starts = np.concatenate([np.zeros_like(sizes), np.minimum(number * self.step[text_of], last)])
+        self.sizes = np.concatenate([sizes, self.window[text_of]])
+        share = np.where(np.arange(len(self.sizes)) < len(sizes), EDITS, WINDOW_EDITS)
+        self.edits = np.minimum((share * self.sizes).astype(np.int64), (self.sizes - Q) // Q)
         self.bounds = self.sizes - Q + 1 - Q * self.edits
         # The fewest shared q-grams with which a text or one of its windows can be found.
         self.least = self.bounds[: len(sizes)].copy()
@@ -85,32 +108,62 @@ class PassageIndex:
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[_slot(self.grams)] = True
 
-    def _shared(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Part (whole text or window) and diagonal of every shared q-gram, for texts that share enough of them."""
-        owners, places, diagonals = [], [], []
+    def _matches(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of ``data`` whose q-gram is in the index, the first of its entries there, and their number."""
+        found = [], [], []
         for at in range(0, len(data), PIECE):
             grams = _grams(data[at : at + PIECE + Q - 1])
             some = np.flatnonzero(self.filter[_slot(grams)])
             first = np.searchsorted(self.grams, grams[some])
             many = np.searchsorted(self.grams, grams[some], side="right") - first
-            hits = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
-            owners.append(self.owner[hits])
-            places.append(self.place[hits])
-            diagonals.append(np.repeat(some + at, many) - places[-1])
-        owner, place, diagonal = map(np.concatenate, (owners, places, diagonals))
-        distinct, of, shared = np.unique(owner, return_inverse=True, return_counts=True)
-        enough = (shared >= self.least[distinct])[of]
-        owner, place, diagonal = owner[enough], place[enough], diagonal[enough]
-        parts, moved = [owner], [diagonal]
-        for back in range(-1, WINDOW // STEP):  # the last window may start earlier than a full step
-            number = place // STEP - back
+            for columns, values in zip(found, (some + at, first, many)):
+                columns.append(values[many > 0])
+        return tuple(np.concatenate(columns) for columns in found)
+
+    def _parts(self, owner: np.ndarray, place: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """Part (whole text or window), band and place in the text of shared q-grams, one row each."""
+        parts, places, moved = [owner], [place], [diagonal]
+        for back in range(-1, OVERLAP + 2):  # the last window may start earlier than a full step
+            number = place // self.step[owner] - back
             inside = np.flatnonzero((number >= 0) & (number < self.windows[owner]))
             part = self.first_window[owner[inside]] + number[inside]
             start = self.starts[part]
-            held = (start <= place[inside]) & (place[inside] <= start + WINDOW - Q)
+            held = (start <= place[inside]) & (place[inside] <= start + self.sizes[part] - Q)
             parts.append(part[held])
+            places.append(place[inside][held])
             moved.append((diagonal[inside] + start)[held])
-        return np.concatenate(parts), np.concatenate(moved)
+        part = np.concatenate(parts)
+        return np.stack([part, np.concatenate(moved) // (self.edits[part] + 1), np.concatenate(places)])
+
+    def _bands(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """(part, band) of shared q-grams, and how many different ones of the part each band holds.
+
+        Only texts that share enough q-grams are looked at. A band is counted as soon as the document has passed it.
+        """
+        places, first, many = self._matches(data)
+        distinct, at = np.unique(first, return_index=True)
+        shared = np.bincount(self.owner[_ranges(distinct, many[at])], minlength=len(self.texts))
+        enough = shared >= self.least
+        if not enough.any():
+            return np.zeros((0, 2), dtype=np.int64), np.zeros(0, dtype=np.int64)
+        entries = np.flatnonzero(enough[self.owner])
+        many = np.searchsorted(entries, first + many)
+        first = np.searchsorted(entries, first)
+        many -= first
+        portions = np.flatnonzero(np.diff(np.cumsum(many) // HITS, prepend=0))
+        open_, counted = np.zeros((3, 0), dtype=np.int64), []
+        for begin, end in zip([0, *portions], [*portions, len(places)]):
+            hits = entries[_ranges(first[begin:end], many[begin:end])]
+            owner, place = self.owner[hits], self.place[hits]
+            new = self._parts(owner, place, np.repeat(places[begin:end], many[begin:end]) - place)
+            rows = _distinct(np.concatenate([open_, new], axis=1))
+            part, band, _ = rows
+            passed = (band + 1) * (self.edits[part] + 1) + self.sizes[part] < (places[end] if end < len(places) else np.inf)
+            open_ = rows[:, ~passed]
+            counted.append(np.unique(rows[:2, passed], axis=1, return_counts=True))
+        bands = np.concatenate([b for b, _ in counted], axis=1).T
+        order = np.lexsort((bands[:, 1], bands[:, 0]))
+        return bands[order], np.concatenate([n for _, n in counted])[order]
 
     def _aligned(self, text: bytes, data: bytes, low: int, high: int, most: int) -> tuple[int, int, int] | None:
         """The best passage of ``data`` on the diagonals from low to high: (edits, start, end), within ``most`` edits."""
@@ -144,12 +197,11 @@ class PassageIndex:
             return []
         lowered = _lower(text)
         data = lowered.translate(None, DROPPED)
-        parts, diagonals = self._shared(data)
-        if not len(parts):
+        bands, counts = self._bands(data)
+        if not len(bands):
             return []
-        bands = np.stack([parts, diagonals // (self.edits[parts] + 1)], axis=1)
-        bands, counts = np.unique(bands, axis=0, return_counts=True)
         best: dict[int, tuple[int, int, int]] = {}
+        failed: dict[int, bytes] = {}
         counts = counts + np.concatenate([np.where((bands[1:] == bands[:-1] + [0, 1]).all(axis=1), counts[1:], 0), [0]])
         likely = np.flatnonzero(counts >= self.bounds[bands[:, 0]])
         whole = bands[likely, 0] < len(self.texts)
@@ -157,10 +209,16 @@ class PassageIndex:
         for n in [*likely[whole].tolist(), *windows[np.argsort(-counts[windows], kind="stable")].tolist()]:
             part, band = bands[n].tolist()
             owner, most, start = int(self.text_of[part]), int(self.edits[part]), int(self.starts[part])
-            if part >= len(self.texts) and owner in best:
-                continue
+            if owner in best and (part >= len(self.texts) or not best[owner][0]):
+                continue  # no later passage is better
             sought = self.texts[owner][start : start + int(self.sizes[part])]
-            found = self._aligned(sought, data, band * (most + 1), (band + 2) * (most + 1) - 1, most)
+            low, high = band * (most + 1), (band + 2) * (most + 1) - 1
+            passage = data[max(0, low - most) : high + most + len(sought)]
+            if failed.get(part) == passage:
+                continue  # as in the many equal passages of a repetitive document
+            found = self._aligned(sought, data, low, high, most)
+            if not found:
+                failed[part] = passage
             if found and (owner not in best or found < best[owner]):
                 best[owner] = found
         if not best:
@@ -193,8 +251,8 @@ def _passages(text: Column, index) -> Column:
 def benchmark_passages(text: Column, benchmark: DataFrame) -> Column:
     """The benchmark texts that a document holds or quotes at length, with the place of each and its number of edits.
 
-    Of texts with more than ``WINDOW`` letters and digits, a window is enough;
-    place and edits are then those of the window.
+    Half of a text is enough, or 200 letters and digits of a long one and 60 of
+    a short one; place and edits are then those of that part.
 
     ``benchmark`` has ``item_id`` and ``text``. Equal texts are all reported.
     Texts that are null or have fewer than 8 letters and digits are never

@@ -1,7 +1,9 @@
 """Benchmark passages against a plain edit-distance search."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,14 +15,25 @@ def squeeze(text):
 
 
 def fewest_edits(item, data):
-    """Edit distance of ``item`` to the nearest passage of ``data``, cell by cell."""
-    row = [0] * (len(data) + 1)
+    """Edit distance of ``item`` to the nearest passage of ``data``, row by row."""
+    letters, places = np.frombuffer(data, np.uint8), np.arange(len(data) + 1)
+    row = np.zeros(len(data) + 1, dtype=np.int64)
     for i, a in enumerate(item, 1):
-        new = [i]
-        for j, b in enumerate(data, 1):
-            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
-        row = new
-    return min(row)
+        new = np.concatenate([[i], np.minimum(row[:-1] + (letters != a), row[1:] + 1)])
+        row = np.minimum.accumulate(new - places) + places
+    return int(row.min())
+
+
+def plain_search(item, data):
+    """The edits with which ``item`` may be found: those of the whole text, or else of any window of half its length."""
+    size = min(200, max(60, len(item) // 2))
+    starts = [*range(0, len(item) - size, size // 8), len(item) - size] if len(item) > size else []
+    for parts in ([item] if len(item) >= 8 else [], [item[at : at + size] for at in starts]):
+        share = 10 if len(parts) == 1 and parts[0] is item else 16
+        edits = {(fewest_edits(part, data), min(len(part) // share, (len(part) - 8) // 8)) for part in parts}
+        if found := {n for n, most in edits if n <= most}:
+            return found
+    return set()
 
 
 @pytest.mark.parametrize("seed", range(6))
@@ -37,12 +50,9 @@ def test_matches_plain_search(seed):
         before = " ".join(word() for _ in range(rng.choice([0, 30])))
         text = f"{before}. {''.join(passage).upper()}! {before}"
         got = {i: edits for i, _, _, edits in index.find(text)}
-        expected = {}
         for i, item in items:
-            data, most = squeeze(item), min(len(squeeze(item)) // 10, (len(squeeze(item)) - 8) // 8)
-            if len(data) >= 8 and (edits := fewest_edits(data, squeeze(text))) <= most:
-                expected[i] = edits
-        assert got == expected
+            expected = plain_search(squeeze(item), squeeze(text))
+            assert got[i] in expected if i in got else not expected
 
 
 def test_quoted_parts_of_long_texts():
@@ -59,6 +69,32 @@ def test_quoted_parts_of_long_texts():
     assert index.find(f"{other} {' '.join(words[200:215])} {other}") == []
 
 
+def test_quoted_parts_of_short_texts():
+    rng = random.Random(5)
+    text = lambda letters, words: " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(words))
+    items = [(i, text("abcdefghij", 40)) for i in range(50)]
+    index = decontamination.PassageIndex(items)
+    for i, item in items:
+        at = rng.randrange(len(item) // 5)
+        quote = item[at : at + len(item) * 4 // 5]
+        assert [found for found, *_ in index.find(f"{text('klmnop', 30)} {quote} {text('klmnop', 30)}")] == [i]
+        assert index.find(text("abcdefghij", 300)) == []
+
+
+@pytest.mark.parametrize(
+    "zeros,items",
+    [(10_000, ["0" * 300] * 20), (100_000, ["0" * 300]), (1_000_000, ["x" * i + "0" * 12 + "y" * 200 for i in range(20)])],
+)
+def test_repetitive_texts_take_little_memory(zeros, items):
+    index = decontamination.PassageIndex(list(enumerate(items)))
+    tracemalloc.start()
+    found = index.find("0" * zeros)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+    assert [(i, start, edits) for i, start, _, edits in found] == [(i, 0, 0) for i, item in enumerate(items) if set(item) == {"0"}]
+
+
 def test_places(spark):
     item = "The quick brown fox jumps over the lazy dog near the river bank."
     texts = [f"Éé — intro. {item} End.", item.lower().replace(" ", "\n"), None, "", "nothing here " * 20_000, item[:30]]
