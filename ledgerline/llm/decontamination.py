@@ -29,8 +29,6 @@ EDITS = 0.1
 #: The least and most bytes in a window, which is half of its benchmark text, and how many windows overlap.
 WINDOW = (60, 200)
 OVERLAP = 8
-#: Edits allowed in a window, as a share of its length: few enough for it to share half of its q-grams.
-WINDOW_EDITS = 1 / (2 * Q)
 #: Shared q-grams counted at once.
 HITS = 1 << 17
 FILTER_BITS = 20
@@ -94,8 +92,9 @@ class PassageIndex:
         last = (sizes - self.window)[text_of]
         self.starts = np.concatenate([np.zeros_like(sizes), np.minimum(number * self.step[text_of], last)])
         self.sizes = np.concatenate([sizes, self.window[text_of]])
-        share = np.where(np.arange(len(self.sizes)) < len(sizes), EDITS, WINDOW_EDITS)
-        self.edits = np.minimum((share * self.sizes).astype(np.int64), (self.sizes - Q) // Q)
+        # A window is allowed its share of its q-grams' number, so that a fifth of them must be shared.
+        counted = self.sizes - np.where(np.arange(len(self.sizes)) < len(sizes), 0, Q - 1)
+        self.edits = np.minimum((EDITS * counted).astype(np.int64), (self.sizes - Q) // Q)
         self.bounds = self.sizes - Q + 1 - Q * self.edits
         # The fewest shared q-grams with which a text or one of its windows can be found.
         self.least = self.bounds[: len(sizes)].copy()

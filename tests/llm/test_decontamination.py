@@ -29,8 +29,8 @@ def plain_search(item, data):
     size = min(200, max(60, len(item) // 2))
     starts = [*range(0, len(item) - size, size // 8), len(item) - size] if len(item) > size else []
     for parts in ([item] if len(item) >= 8 else [], [item[at : at + size] for at in starts]):
-        share = 10 if len(parts) == 1 and parts[0] is item else 16
-        edits = {(fewest_edits(part, data), min(len(part) // share, (len(part) - 8) // 8)) for part in parts}
+        less = 0 if len(parts) == 1 and parts[0] is item else 7
+        edits = {(fewest_edits(part, data), min((len(part) - less) // 10, (len(part) - 8) // 8)) for part in parts}
         if found := {n for n, most in edits if n <= most}:
             return found
     return set()
