@@ -1,17 +1,18 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. Terms are words
-and beginnings of words; only terms that labelled toxic texts hold far more
-often than other texts count, so that two texts are near when they are rude in
-the same way, not when they share a topic. A text without any such term has no
-neighbours.
-
-The labelled examples form an inverted index in blocks. For each term a block
-keeps its largest weight; a text's terms and these maxima bound every cosine in
-the block. Blocks are scored in the order of their bounds, until the next bound
-cannot reach the k-th best cosine.
-
-Neighbours vote, each weighted by its cosine. The votes are calibrated to
+Texts are compared by the exact cosine of their TF-IDF vectors over all words of
+the labelled examples. Words, and beginnings of words, that labelled toxic texts
+hold far more often than other texts weigh much more than the rest. So two texts
+are near first of all when they are rude in the same way, and only otherwise
+when they share a topic. A copy of an example has a cosine of 1 with it.
+
+The examples form an inverted index. Words that many examples hold are kept out
+of its lists, in a table with the largest weight of each word in each block of
+examples. The lists give every example a first sum, and these maxima bound what
+the table can add to it; only examples whose bound reaches the k-th best cosine
+are looked up in the table.
+
+Neighbours vote, each weighted by its nearness. The votes are calibrated to
 probabilities on the examples themselves, each left out of its own vote. The
 neighbours are given as evidence.
 """
@@ -35,20 +36,24 @@ BEGINNINGS = range(4, 8)
 EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’*#|-_/\\%&$"
 NEIGHBOURS = 15
 BLOCK = 64
-#: Weight of the assumption that a text is clean, in units of a neighbour's cosine.
+#: A word is kept in the table, not in the lists, if more than one in this many examples hold it.
+FREQUENT = 8
+#: Weight of a word that says nothing about toxicity, against one that does.
+PLAIN = 0.05
+#: Weight of the assumption that a text is clean, in units of a neighbour's vote.
 DOUBT = 0.2
+#: Distance added to each neighbour's, so that an equal text does not outvote all others alone.
+BLUR = 0.1
+#: Distinct words that a task remembers.
+MEMORY = 500_000
 
 
-def terms(text: str | None, heads: set[str] | None = None) -> Counter:
-    """Words in lower case without punctuation at their edges, and the beginnings of longer words, with a star.
-
-    With ``heads``, words whose first letters (as many as the shortest
-    beginning has) are not among them are left out.
-    """
+def terms(text: str | None) -> Counter:
+    """Words in lower case without punctuation at their edges, and the beginnings of longer words, with a star."""
     found: Counter = Counter()
     for word, n in Counter((text or "").lower().split()).items():
         word = word.strip(EDGES)
-        if not word or heads is not None and word[: BEGINNINGS[0]] not in heads:
+        if not word:
             continue
         found[word] += n
         for length in BEGINNINGS:
@@ -57,80 +62,117 @@ def terms(text: str | None, heads: set[str] | None = None) -> Counter:
     return found
 
 
-def heads_of(vocabulary: dict[str, int]) -> set[str]:
-    return {term.removesuffix("*")[: BEGINNINGS[0]] for term in vocabulary}
+class TermReader(dict):
+    """Numbers of the known terms of texts; as a dictionary, it remembers the code of each word as written.
+
+    A code is the number of the word's only known term, -1 if it has none, and
+    beyond the vocabulary the place of several terms in ``groups``.
+    """
+
+    def __init__(self, vocabulary: dict[str, int]):
+        super().__init__()
+        self.vocabulary = vocabulary
+        self.groups: list[list[int]] = []
+
+    def __missing__(self, word: str) -> int:
+        found = [self.vocabulary[t] for t in terms(word) if t in self.vocabulary]
+        code = found[0] if found else -1
+        if len(found) > 1:
+            code = len(self.vocabulary) + len(self.groups)
+            self.groups.append(found)
+        self[word] = code
+        return code
+
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text in ascending order, and how often each occurs."""
+        if len(self) > MEMORY:
+            self.clear()
+            self.groups.clear()
+        words = (text or "").lower().split()
+        codes, counts = np.unique(np.fromiter(map(self.__getitem__, words), np.int64, len(words)), return_counts=True)
+        if len(codes) and codes[-1] >= len(self.vocabulary):
+            grouped = np.searchsorted(codes, len(self.vocabulary))
+            groups = [self.groups[c - len(self.vocabulary)] for c in codes[grouped:].tolist()]
+            each = np.repeat(counts[grouped:], [len(g) for g in groups])
+            codes, places = np.unique(np.concatenate([codes[:grouped], *groups]), return_inverse=True)
+            counts = np.bincount(places, np.concatenate([counts[:grouped], each])).astype(np.int64)
+        known = np.searchsorted(codes, 0)
+        return codes[known:], counts[known:]
 
 
 class ExampleIndex:
-    """Inverted index of example vectors in blocks, with the largest weight of each term in each block."""
-
-    def __init__(self, vectors: list[dict[int, float]]):
-        self.blocks = -(-len(vectors) // BLOCK)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                postings.setdefault(term, []).append((i, weight))
-        self.maxima: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self.parts: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        for term, found in postings.items():
-            rows, weights = np.array([i for i, _ in found]), np.array([w for _, w in found])
-            blocks, first = np.unique(rows // BLOCK, return_index=True)
-            self.maxima[term] = blocks, np.maximum.reduceat(weights, first)
-            for b, lo, hi in zip(blocks.tolist(), first, [*first[1:], len(rows)]):
-                self.parts[term, b] = rows[lo:hi] % BLOCK, weights[lo:hi]
-
-    def nearest(self, vector: dict[int, float], k: int, without: int = -1) -> list[tuple[float, int]]:
+    """Inverted index of example vectors, with the largest weights of frequent terms in each block of examples.
+
+    It takes one entry for each term of each example: the example's number, the
+    term's number (below ``n_terms``) and its positive weight.
+    """
+
+    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, n_terms: int):
+        blocks = -(-size // BLOCK)
+        frequent = np.bincount(terms, minlength=n_terms) > size / FREQUENT
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.table = np.zeros((blocks * BLOCK, int(frequent.sum())))
+        tabled = frequent[terms]
+        self.table[examples[tabled], self.column[terms[tabled]]] = weights[tabled]
+        self.largest = self.table.reshape(blocks, BLOCK, self.table.shape[1]).max(axis=1)
+        examples, terms, weights = examples[~tabled], terms[~tabled], weights[~tabled]
+        order = np.argsort(terms, kind="stable")
+        self.examples, self.weights = examples[order], weights[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> list[tuple[float, int]]:
         """The k examples of highest positive cosine, as (cosine, example); ties go to the earlier example."""
-        bounds = np.zeros(self.blocks)
-        for term, weight in vector.items():
-            if term in self.maxima:
-                blocks, largest = self.maxima[term]
-                bounds[blocks] += weight * largest
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in vector.items():
-                if (term, b) in self.parts:
-                    rows, weights = self.parts[term, b]
-                    scores[rows] += weight * weights
-            near = [(scores[i], b * BLOCK + i) for i in np.flatnonzero(scores).tolist() if b * BLOCK + i != without]
-            best = sorted(best + near, key=lambda x: (-x[0], x[1]))[:k]
-        return best
+        if not len(terms) or not len(self.table):
+            return []
+        columns = self.column[terms]
+        listed = columns < 0
+        first = self.starts[terms[listed]]
+        lengths = self.starts[terms[listed] + 1] - first
+        places = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        sums = np.bincount(
+            self.examples[places], np.repeat(weights[listed], lengths) * self.weights[places], minlength=len(self.table)
+        ).astype(float)
+        if without >= 0:
+            sums[without] = -np.inf
+        tabled = np.zeros(self.table.shape[1])
+        tabled[columns[~listed]] = weights[~listed]
+        # The k-th best of the examples with the highest first sums is a lower bound for the k-th best of all.
+        reached = 0.0
+        if len(sums) > 4 * k:
+            likely = np.argpartition(-sums, 4 * k)[: 4 * k]
+            reached = max(0.0, np.sort(sums[likely] + self.table[likely] @ tabled)[-k] - 1e-9)
+        bounds = sums.reshape(-1, BLOCK) + (self.largest @ tabled)[:, None]
+        rows = np.flatnonzero(bounds.ravel() >= reached)
+        cosines = sums[rows] + self.table[rows] @ tabled
+        best = np.lexsort((rows, -cosines))[:k]
+        return [(float(cosines[i]), int(rows[i])) for i in best if cosines[i] > 0]
 
 
 @dataclass
 class ToxicityModel:
     vocabulary: dict[str, int]
-    idf: np.ndarray
+    weights: np.ndarray  # of the terms
     ids: list[int]
     toxic: np.ndarray
-    index: ExampleIndex
+    index: ExampleIndex | None = None
     scale: float = 8.0
     shift: float = -4.0
 
-    def __post_init__(self):
-        self.heads = heads_of(self.vocabulary)
-
-    def vector(self, found: Counter) -> dict[int, float]:
-        """TF-IDF of the known terms, of length 1."""
-        raw = {
-            self.vocabulary[t]: (1 + np.log(found[t])) * self.idf[self.vocabulary[t]] for t in found.keys() & self.vocabulary.keys()
-        }
-        length = sum(w * w for w in raw.values()) ** 0.5
-        return {i: float(w / length) for i, w in sorted(raw.items())}
+    def vector(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """TF-IDF of a text's terms, of length 1."""
+        raw = (1 + np.log(counts)) * self.weights[found]
+        return raw / np.sqrt(raw @ raw) if len(raw) else raw
 
     def vote(self, near: list[tuple[float, int]]) -> float:
-        return float(sum(c * self.toxic[i] for c, i in near) / (sum(c for c, _ in near) + DOUBT))
+        votes = [(c / (1 - min(c, 1.0) + BLUR), self.toxic[i]) for c, i in near]
+        return float(sum(v * t for v, t in votes) / (sum(v for v, _ in votes) + DOUBT))
 
-    def predict(self, text: str | None) -> tuple[float, list[tuple[float, int]]]:
-        vector = self.vector(terms(text, self.heads))
-        near = self.index.nearest(vector, NEIGHBOURS) if vector else []
+    def predict(self, found: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple[float, int]]]:
+        near = self.index.nearest(found, self.vector(found, counts), NEIGHBOURS)
         return float(_sigmoid(np.float64(self.scale * self.vote(near) + self.shift))), near
 
 
-def _telling_terms(examples: DataFrame, most: int, lift: float = 5.0, surprise: float = 6.0) -> dict[str, int]:
+def _telling_terms(examples: DataFrame, most: int, lift: float = 5.0, surprise: float = 6.0) -> set[str]:
     """Terms at least ``lift`` times as frequent in toxic examples as in others: the ``most`` significant ones.
 
     ``surprise`` is the least log-likelihood gained by knowing the class; it
@@ -162,7 +204,7 @@ def _telling_terms(examples: DataFrame, most: int, lift: float = 5.0, surprise:
 
     sizes = {r["toxic"] > 0: r["count"] for r in examples.groupBy("toxic").count().collect()}
     if not sizes.get(True):
-        return {}
+        return set()
     rate = F.col("toxic") / sizes[True]
     gain = F.col("toxic") * F.log(rate / ((F.col("toxic") + F.col("clean")) / sum(sizes.values())))
     other = (F.col("clean") + 0.5) / (sizes.get(False, 0) + 1)
@@ -177,35 +219,48 @@ def _telling_terms(examples: DataFrame, most: int, lift: float = 5.0, surprise:
         .limit(most)
         .collect()
     )
-    return {r["term"]: i for i, r in enumerate(found)}
+    return {r["term"] for r in found}
 
 
-def _document_shares(docs: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
-    """Inverse document frequencies of the known terms over all documents."""
+def _words(examples: DataFrame) -> set[str]:
+    """All words of the examples."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = {w.strip(EDGES) for text in batch["text"] for w in (text.as_py() or "").lower().split()}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(words - {""}), pa.string())], ["word"])
+
+    return set(examples.select("text").mapInArrow(distinct, "word string").distinct().toArrow()["word"].to_pylist())
+
+
+def _rarity(docs: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
+    """Inverse document frequencies of the known terms over all documents; always positive."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(vocabulary) + 1, dtype=np.int64)
-        heads = heads_of(vocabulary)
+        reader = TermReader(shared.value)
+        totals = np.zeros(len(reader.vocabulary) + 1, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
-                totals[[vocabulary[t] for t in terms(text.as_py(), heads).keys() & vocabulary.keys()]] += 1
+                totals[reader.read(text.as_py())[0]] += 1
                 totals[-1] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals)), pa.int32()), pa.array(totals)], ["term", "n"])
+        held = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(totals[held])], ["term", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(len(vocabulary) + 1)
-    totals[counts["term"]] = counts["n"]
-    return np.log((totals[-1] + 1) / (totals[:-1] + 1)) + 1
+    totals[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return np.log((totals[-1] + 1) / (totals[:-1] + 0.5))
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = 5_000, vocabulary_size: int = 2_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, most: int = 5_000, telling_terms: int = 2_000) -> ToxicityModel:
     """Take about ``most`` labelled examples of each class, and index them.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic`` (1 or 0). Document frequencies are counted over all of ``docs``.
     Null ids and labels are left out; of contradicting labels the higher one
-    counts; texts that repeat count once. Without toxic examples, no text has
-    neighbours and all get the same low score.
+    counts; texts that repeat count once. Without toxic examples, all texts get
+    the same low score.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -218,28 +273,32 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 5_000, vocabulary_size:
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    vocabulary = _telling_terms(examples, vocabulary_size)
-    model = ToxicityModel(vocabulary, _document_shares(docs, vocabulary), [], np.zeros(0), ExampleIndex([]))
-
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    telling = _telling_terms(examples, telling_terms)
+    vocabulary = {term: i for i, term in enumerate(sorted(_words(examples) | telling))}
+    importance = np.array([1.0 if term in telling else PLAIN for term in vocabulary])
+    model = ToxicityModel(vocabulary, _rarity(docs, vocabulary) * importance, [], np.zeros(0))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = TermReader(shared.value)
         for batch in batches:
-            found = [{t: n for t, n in terms(x.as_py()).items() if t in vocabulary} for x in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["toxic"], pa.array([list(f) for f in found], pa.list_(pa.string())),
-                 pa.array([list(f.values()) for f in found], pa.list_(pa.int64()))],
-                ["doc_id", "toxic", "terms", "counts"],
-            )
-
-    rows = examples.mapInArrow(reduce, "doc_id long, toxic int, terms array<string>, counts array<long>").collect()
-    vectors = [(model.vector(Counter(dict(zip(r["terms"], r["counts"])))), r["doc_id"], int(r["toxic"] > 0)) for r in rows]
+            found = [reader.read(text.as_py()) for text in batch["text"]]
+            lists = [pa.array([f[part] for f in found], pa.list_(pa.int64())) for part in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *lists], ["doc_id", "toxic", "terms", "counts"])
+
+    rows = examples.mapInArrow(numbered, "doc_id long, toxic int, terms array<long>, counts array<long>").toArrow()
+    vectors = []
+    for doc_id, toxic, found, counts in zip(*(rows[name] for name in rows.column_names)):
+        found = found.values.to_numpy()
+        vectors.append((found, model.vector(found, counts.values.to_numpy()), doc_id.as_py(), int(toxic.as_py() > 0)))
     # Examples with the same leading term stand together, which keeps the blocks' bounds tight.
-    vectors.sort(key=lambda x: (max(x[0], key=x[0].get, default=-1), x[1]))
-    votable = [x for x in vectors if x[0]]
-    model.ids, model.toxic = [i for _, i, _ in votable], np.array([t for *_, t in votable])
-    model.index = ExampleIndex([v for v, *_ in votable])
-    votes = [model.vote(model.index.nearest(v, NEIGHBOURS, without=n)) for n, (v, *_) in enumerate(votable)]
-    votes = np.array(votes + [0.0] * (len(vectors) - len(votable)))
-    truth = np.array([t for *_, t in votable] + [t for v, _, t in vectors if not v], dtype=float)
+    vectors.sort(key=lambda x: (x[0][x[1].argmax()] if len(x[0]) else -1, x[2]))
+    model.ids, model.toxic = [i for *_, i, _ in vectors], np.array([t for *_, t in vectors])
+    held = [np.concatenate([np.zeros(0, kind), *(v[part] for v in vectors)]) for part, kind in ((0, np.int64), (1, np.float64))]
+    numbers = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
+    model.index = ExampleIndex(numbers, *held, len(vectors), len(vocabulary))
+    votes = np.array([model.vote(model.index.nearest(v[0], v[1], NEIGHBOURS, without=n)) for n, v in enumerate(vectors)])
+    truth = model.toxic.astype(float)
     if len(truth) and 0 < truth.mean() < 1:
         # Examples weigh as much as the class they stand for has in all labelled rows.
         of_class = lambda toxic: sum(n for t, n in shares.items() if (t > 0) == toxic)
@@ -256,7 +315,7 @@ def toxicity(text: Column, model: ToxicityModel, spark) -> Column:
     """``struct<score, evidence>`` of a whole text: the probability that it is toxic, and its nearest examples.
 
     Evidence lists ``doc_id``, ``toxic`` and ``similarity``, nearest first.
-    Null and empty texts have no neighbours.
+    Null and empty texts, and those without any word of the examples, have no neighbours.
     """
     shared = spark.sparkContext.broadcast(model)
     near_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
@@ -264,8 +323,9 @@ def toxicity(text: Column, model: ToxicityModel, spark) -> Column:
     @F.arrow_udf("struct<score:double,evidence:array<struct<doc_id:long,toxic:int,similarity:double>>>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
+        reader = TermReader(known.vocabulary)
         for texts in batches:
-            found = [known.predict(t.as_py()) for t in texts]
+            found = [known.predict(*reader.read(t.as_py())) for t in texts]
             near = [[{"doc_id": known.ids[i], "toxic": int(known.toxic[i]), "similarity": float(c)} for c, i in n] for _, n in found]
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()), pa.array(near, near_type)], ["score", "evidence"]

@@ -37,15 +37,17 @@ def test_nearest_examples_are_exact():
     rng = random.Random(4)
     vectors = []
     for _ in range(700):
-        raw = {t: rng.random() for t in rng.sample(range(40), rng.randint(1, 6))}
+        # Some terms are frequent, most are not.
+        raw = {t: rng.random() for t in {*rng.sample(range(12), rng.randint(0, 6)), *rng.sample(range(12, 2_000), rng.randint(1, 40))}}
         length = sum(w * w for w in raw.values()) ** 0.5
         vectors.append({t: w / length for t, w in raw.items()})
     vectors[5:9] = [vectors[4]] * 4  # ties
-    index = toxicity.ExampleIndex(vectors)
+    held = [(i, t, w) for i, v in enumerate(vectors) for t, w in v.items()]
+    index = toxicity.ExampleIndex(*map(np.array, zip(*held)), len(vectors), 2_000)
     for n, query in enumerate(vectors[:60]):
         cosines = [(sum(w * v.get(t, 0) for t, w in query.items()), i) for i, v in enumerate(vectors) if i != n]
         expected = sorted((-c, i) for c, i in cosines if c > 0)[:15]
-        got = index.nearest(query, 15, without=n)
+        got = index.nearest(np.array(list(query)), np.array(list(query.values())), 15, without=n)
         np.testing.assert_allclose([c for c, _ in got], [-c for c, _ in expected])
         assert [i for c, i in got if c > got[-1][0] + 1e-9] == [i for c, i in expected if -c > got[-1][0] + 1e-9]
 
@@ -69,7 +71,24 @@ def test_toxicity_of_odd_rows(spark):
     assert len(got) == docs.count()
     for r in got:
         rude = r.text is not None and ("idiot" in r.text or "moron" in r.text)
-        assert (r.t.score > 0.5) == rude and bool(r.t.evidence) == rude
+        assert (r.t.score > 0.5) == rude and bool(r.t.evidence) == bool(r.text)
+
+
+def test_toxic_examples_find_themselves(spark, data_dir):
+    docs = jobs.read_table(spark, f"{data_dir}/sf0.01", "documents")
+    labels = jobs.read_table(spark, f"{data_dir}/sf0.01", "labels")
+    toxic = docs.join(labels.where("toxic = 1"), "doc_id").where("text rlike '[a-zA-Z]'")
+    found = toxic.select("text", toxicity.toxicity(F.col("text"), toxicity.fit(docs, labels), spark).alias("t")).collect()
+    assert found and all(abs(r.t.evidence[0].similarity - 1) < 1e-9 for r in found)
+
+
+def test_terms_are_numbered():
+    vocabulary = {"a": 0, "idio*": 1, "idiot": 2, "idiots": 3, "tree": 4}
+    reader = toxicity.TermReader(vocabulary)
+    for text in (None, "", "... ?", "A tree, a (tree) and idiots! Idiot a", "unknown words", "idiots idiots"):
+        found, counts = reader.read(text)
+        expected = {vocabulary[t]: n for t, n in toxicity.terms(text).items() if t in vocabulary}
+        assert dict(zip(found.tolist(), counts.tolist())) == expected and sorted(found.tolist()) == found.tolist()
 
 
 def test_quality_of_odd_rows(spark):
