@@ -71,7 +71,8 @@ def test_toxicity_of_odd_rows(spark):
     assert len(got) == docs.count()
     for r in got:
         rude = r.text is not None and ("idiot" in r.text or "moron" in r.text)
-        assert (r.t.score > 0.5) == rude and bool(r.t.evidence) == bool(r.text)
+        known = bool(r.text) and not r.text.startswith("word ")  # no example holds this word
+        assert (r.t.score > 0.5) == rude and bool(r.t.evidence) == known
 
 
 def test_toxic_examples_find_themselves(spark, data_dir):
