@@ -37,7 +37,7 @@ EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’*#|-_/\\%&$"
 NEIGHBOURS = 15
 BLOCK = 64
 #: A word is kept in the table, not in the lists, if more than one in this many examples hold it.
-FREQUENT = 8
+FREQUENT = 4
 #: Weight of a word that says nothing about toxicity, against one that does.
 PLAIN = 0.05
 #: Weight of the assumption that a text is clean, in units of a neighbour's vote.
@@ -73,8 +73,14 @@ class TermReader(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.groups: list[list[int]] = []
+        self.heads = {term[: BEGINNINGS[0]] for term in vocabulary if term.endswith("*")}
 
     def __missing__(self, word: str) -> int:
+        plain = word.strip(EDGES)
+        if plain[: BEGINNINGS[0]] not in self.heads:
+            # No beginning of this word is a term.
+            code = self[word] = self.vocabulary.get(plain, -1)
+            return code
         found = [self.vocabulary[t] for t in terms(word) if t in self.vocabulary]
         code = found[0] if found else -1
         if len(found) > 1:
