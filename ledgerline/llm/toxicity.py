@@ -142,14 +142,16 @@ class ExampleIndex:
             sums[without] = -np.inf
         tabled = np.zeros(self.table.shape[1])
         tabled[columns[~listed]] = weights[~listed]
+        # Small products, one after the other: einsum starts no threads, which would get in the way of other tasks.
+        added = lambda rows: np.einsum("ij,j->i", rows, tabled)
         # The k-th best of the examples with the highest first sums is a lower bound for the k-th best of all.
         reached = 0.0
         if len(sums) > 4 * k:
             likely = np.argpartition(-sums, 4 * k)[: 4 * k]
-            reached = max(0.0, np.sort(sums[likely] + self.table[likely] @ tabled)[-k] - 1e-9)
-        bounds = sums.reshape(-1, BLOCK) + (self.largest @ tabled)[:, None]
+            reached = max(0.0, np.sort(sums[likely] + added(self.table[likely]))[-k] - 1e-9)
+        bounds = sums.reshape(-1, BLOCK) + added(self.largest)[:, None]
         rows = np.flatnonzero(bounds.ravel() >= reached)
-        cosines = sums[rows] + self.table[rows] @ tabled
+        cosines = sums[rows] + added(self.table[rows])
         best = np.lexsort((rows, -cosines))[:k]
         return [(float(cosines[i]), int(rows[i])) for i in best if cosines[i] > 0]
 
