@@ -15,6 +15,8 @@ from ledgerline.event_schema import EVENT_SCHEMA
 
 # Timestamps are written as ISO-8601 in UTC whatever the session zone.
 JSON_OPTIONS = {"timeZone": "UTC"}
+# Events repeat their client's sections and field names, so gzip shrinks their files to a small part.
+FILE_OPTIONS = {"compression": "gzip"}
 
 
 def event_json(events: DataFrame, keep_nulls: bool = False) -> Column:
@@ -37,6 +39,11 @@ def keyed_json_messages(events: DataFrame, keep_nulls: bool = False) -> DataFram
     )
 
 
+def write_messages(messages: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write keyed messages as gzipped JSON Lines, which Spark reads like plain ones."""
+    messages.write.mode(mode).options(**FILE_OPTIONS).json(folder)
+
+
 def parse_event_messages(messages: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
     """Parse message values back into events; omitted fields read as null."""
     return messages.select("key", F.from_json("value", schema, JSON_OPTIONS).alias("event"))

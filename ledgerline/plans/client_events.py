@@ -22,7 +22,7 @@ from ledgerline.event_schema import EVENT_SCHEMA
 from ledgerline.operators.documents import collect_client_documents, collect_documents_by_account, show_documents
 from ledgerline.operators.envelope import DEFAULT_EVENT_TYPE, event_envelope, event_info_columns
 from ledgerline.operators.joins import join_account_transactions, join_clients_accounts
-from ledgerline.operators.messages import JSON_OPTIONS, keyed_json_messages
+from ledgerline.operators.messages import FILE_OPTIONS, JSON_OPTIONS, keyed_json_messages, write_messages
 from ledgerline.operators.sections import account_sections, client_sections, transaction_sections
 from ledgerline.sources.tables import BankSources, source_transactions
 from ledgerline.workspace import cut_lineage
@@ -78,7 +78,7 @@ def show_events(events: DataFrame) -> DataFrame:
 
 
 def write_events_json(events: DataFrame, folder: str) -> None:
-    """Write events as JSON Lines part files, replacing the folder's content.
+    """Write events as gzipped JSON Lines part files, replacing the folder's content.
 
     Null fields are written explicitly, dates as ``yyyy-MM-dd`` and
     timestamps as ISO-8601 in UTC. Every task writes its own part file; no
@@ -86,7 +86,7 @@ def write_events_json(events: DataFrame, folder: str) -> None:
     """
     (
         events.write.mode("overwrite")
-        .options(**JSON_OPTIONS)
+        .options(**JSON_OPTIONS, **FILE_OPTIONS)
         .option("ignoreNullFields", "false")
         .json(folder)
     )
@@ -113,7 +113,7 @@ def publish_once(
     written = read_events_json(spark, folder)
     messages = keyed_json_messages(written)
     if messages_folder is not None:
-        messages.write.mode("overwrite").json(messages_folder)
+        write_messages(messages, messages_folder, "overwrite")
         messages = spark.read.schema("key string, value string").json(messages_folder)
     return written, messages
 
