@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sinks.versioned import replace_versioned_table
-from ledgerline.workspace import cut_lineage
+from ledgerline.workspace import stored_keys
 
 
 def merged_client_extract(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +55,7 @@ def upserted_documents(target: DataFrame, run: DataFrame) -> DataFrame:
     keeps its old one; null ids are one key. ``from_current`` marks
     documents from the run.
     """
-    run_ids = run.select(F.col("client_id").alias("_run_client"))
+    run_ids = stored_keys(run.select(F.col("client_id").alias("_run_client")))
     kept = target.join(run_ids, F.col("client_id").eqNullSafe(F.col("_run_client")), "left_anti")
     return run.select("client_id", "clientData", F.lit(True).alias("from_current")).unionByName(
         kept.select("client_id", "clientData", F.lit(False).alias("from_current"))
@@ -93,7 +93,7 @@ def retract_closed_clients(
     """
     stored = spark.read.table(table)
     known = clients.select(F.col("client_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    closed = cut_lineage(
+    closed = stored_keys(
         stored.where(F.col("client_id").isNotNull())
         .select("client_id", F.size("clientData").cast("long").alias("elements"))
         .join(known, F.col("client_id") == F.col("_known"), "left_anti")

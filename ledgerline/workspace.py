@@ -45,3 +45,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """Materialise a table of keys as Parquet files in the checkpoint folder.
+
+    The planner knows the size of files. It broadcasts few keys, so that the
+    wide rows they are joined with need no shuffle, and shuffles many.
+    """
+    folder = work_folder(keys.sparkSession, "keys")
+    keys.write.parquet(folder)
+    return keys.sparkSession.read.schema(keys.schema).parquet(folder)
