@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.records import change_record
+
 ELEMENT_FIELDS = [
     "accountIdentifier",
     "personalDetails",
@@ -22,6 +24,7 @@ ELEMENT_FIELDS = [
     "transactionDetails",
     "transactionTime",
 ]
+TRANSACTION_FIELDS = ELEMENT_FIELDS[6:]
 
 
 def element_sort_key(element: Column) -> Column:
@@ -39,20 +42,48 @@ def element_sort_key(element: Column) -> Column:
     )
 
 
+def packed_element() -> Column:
+    """An element's values without the change records around them, in the order of :func:`element_sort_key`.
+
+    Every record of a document is an insert, so its value says all. The three
+    keys stand first and the values follow in the element's own order, with
+    ``has_account`` telling an absent section from one without a value.
+    """
+    value = lambda record: F.col(record).getField("newValue")
+    return F.struct(
+        value("accountIdentifier").alias("accountIdentifier"),
+        value("transactionTime").getField("transactionDatetime").alias("_at"),
+        value("transactionDetails").getField("trans_id").alias("_trans_id"),
+        *[value(f).alias(f) for f in ("personalDetails", "contactDetails", "addressDetails")],
+        F.col("frequency").getField("operation").isNotNull().alias("has_account"),
+        *[value(f).alias(f) for f in ("frequency", "parsedDate", *TRANSACTION_FIELDS)],
+    )
+
+
+def unpacked_element(packed: Column) -> Column:
+    """The element of :func:`packed_element`, with its change records."""
+
+    def record(field: str) -> Column:
+        value = packed.getField(field)
+        if field in ("frequency", "parsedDate"):
+            return F.when(packed.getField("has_account"), change_record(value))
+        return F.when(value.isNotNull(), change_record(value)) if field in TRANSACTION_FIELDS else change_record(value)
+
+    return F.struct(*[record(f).alias(f) for f in ELEMENT_FIELDS])
+
+
 def collect_client_documents(joined: DataFrame) -> DataFrame:
     """One row per ``client_id`` with its ordered ``clientData`` array.
 
     The grouping shuffle is on ``client_id``; the sort happens inside each
-    group's array, so no global sort is needed. A document's size is bounded by
+    group's array, so no global sort is needed. Elements are shuffled, held and
+    sorted as bare values and get their change records last, which keeps the
+    memory of a task small. A document's size is bounded by
     its client's transactions, which is the limit ``oversized_events`` reports.
     """
-    element = F.struct(*ELEMENT_FIELDS)
-    return joined.groupBy("client_id").agg(
-        F.transform(
-            F.sort_array(F.collect_list(element_sort_key(element))),
-            lambda k: k.getField("element"),
-        ).alias("clientData")
-    )
+    packed = joined.select("client_id", packed_element().alias("_element"))
+    collected = packed.groupBy("client_id").agg(F.sort_array(F.collect_list("_element")).alias("_elements"))
+    return collected.select("client_id", F.transform("_elements", unpacked_element).alias("clientData"))
 
 
 def element_columns(element: Column) -> list[Column]:

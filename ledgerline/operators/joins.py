@@ -50,15 +50,16 @@ def join_account_transactions(client_accounts: DataFrame, transactions: DataFram
     The client-account rows join on a derived key. They are already shuffled
     by account from the join before; with the plain key this join would reuse
     that shuffle, and AQE can only split a skewed partition of a join that
-    has a shuffle of its own.
+    has a shuffle of its own. Each task holds its client-account rows in a hash
+    table and streams the transactions past them, so these need no sort and
+    the memory of a task does not grow with them.
     """
     tx = transactions.select(
         *TRANSACTION_COLUMNS,
         F.col("accountInformation").getField("newValue").getField("account_id").alias(_TX_KEY),
     )
-    matched_columns = [*client_accounts.columns, *TRANSACTION_COLUMNS, F.lit(True).alias("has_transaction")]
     on = F.concat(F.col("account_id"), F.lit("")) == F.col(_TX_KEY)
-    matched = client_accounts.join(tx, on, "inner").select(
+    matched = client_accounts.hint("shuffle_hash").join(tx, on, "inner").select(
         *client_accounts.columns, *TRANSACTION_COLUMNS, F.lit(True).alias("has_transaction")
     )
     keys = tx.select(F.col(_TX_KEY)).where(F.col(_TX_KEY).isNotNull()).distinct()
