@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import changes, documents, envelope, households, ledger, profiling, quality, sections
 from ledgerline.operators import matching, message_parts
 from ledgerline.operators.joins import join_account_transactions, join_clients_accounts
-from ledgerline.operators.messages import decode_event_messages, keyed_json_messages, legacy_event_messages
+from ledgerline.operators.messages import decode_event_messages, keyed_json_messages, legacy_event_messages, write_messages
 from ledgerline.plans import client_events as job
 from ledgerline.plans import incremental
 from ledgerline.sources.catalog import save_catalog_table
@@ -324,7 +324,7 @@ def split_client_events(
 ) -> DataFrame:
     """Events published in messages within the size limit, read back and put together again."""
     out = work_folder(spark, "client-events-parts")
-    message_parts.split_event_messages(_events(spark, folder), limit_bytes).write.json(out)
+    write_messages(message_parts.split_event_messages(_events(spark, folder), limit_bytes), out)
     messages = spark.read.schema("key string, value string").json(out)
     return message_parts.show_parts(message_parts.join_event_parts(messages))
 

@@ -1,11 +1,15 @@
-"""Files of events and messages: gzipped, small, and read back whole."""
+"""Events and documents at rest and in shuffles: small files, bare values, few wide rows moved."""
 
 from __future__ import annotations
 
 import os
 from pathlib import Path
 
-from ledgerline.plans.client_events import client_events, publish_once
+from ledgerline import jobs
+from ledgerline.operators.documents import collect_client_documents
+from ledgerline.plans.client_events import build_documents, client_events, joined_rows, publish_once
+from ledgerline.plans.incremental import run_incremental
+from ledgerline.plans.stored_tables import upserted_documents
 from ledgerline.sources.tables import read_bank_sources
 
 
@@ -17,3 +21,29 @@ def test_events_and_messages_take_little_disk(spark, data_dir, scratch):
         parts = list(Path(scratch, folder).glob("part-*"))
         assert parts and sum(p.stat().st_size for p in parts) < text / 5
     assert written.count() == messages.count() == events.count()
+
+
+def test_parts_and_run_messages_are_gzipped(spark, data_dir, scratch, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(jobs, "work_folder", lambda spark, purpose: f"{scratch}/{purpose}")
+    assert jobs.split_client_events(spark, folder).count() > 0
+    sources = read_bank_sources(spark, folder)
+    run_incremental(spark, sources, f"{scratch}/state", max_runs=1, buckets=4)
+    for files in ("client-events-parts/part-*", "state/messages/*/part-*"):
+        parts = list(Path(scratch).glob(files))
+        assert parts and all(p.name.endswith(".json.gz") for p in parts)
+
+
+def test_elements_are_collected_without_change_records(spark, data_dir):
+    rows = joined_rows(read_bank_sources(spark, os.path.join(data_dir, "sf0.001")))
+    plan = collect_client_documents(rows)._jdf.queryExecution().executedPlan().toString()
+    collected = [line for line in plan.splitlines() if "collect_list(" in line]
+    assert collected and not any("oldValue" in line for line in collected)
+
+
+def test_few_keys_are_broadcast_to_stored_documents(spark, data_dir, scratch):
+    documents = build_documents(read_bank_sources(spark, os.path.join(data_dir, "sf0.001")))
+    documents.write.parquet(f"{scratch}/stored")
+    merged = upserted_documents(spark.read.parquet(f"{scratch}/stored"), documents)
+    joins = [line for line in merged._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "_run_client" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
