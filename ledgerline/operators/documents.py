@@ -83,14 +83,17 @@ def unpacked_element(packed: Column) -> Column:
     return F.struct(*[record(f).alias(f) for f in ELEMENT_FIELDS])
 
 
-def collect_client_documents(joined: DataFrame, client_accounts: DataFrame | None = None) -> DataFrame:
+def collect_client_documents(
+    joined: DataFrame, client_accounts: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """One row per ``client_id`` with its ordered ``clientData`` array.
 
     ``joined`` holds one row per element. With ``client_accounts`` its rows
     need no client and account sections: they name a client and an account
     (``client_id``, ``account_id``), and every row of ``client_accounts`` for
     these two gives an element with each of them. A client's sections are then
-    shuffled and held once, not once per transaction.
+    shuffled and held once, not once per transaction. ``tasks`` is then the
+    number of tasks that clients are dealt out to; by default Spark chooses it.
 
     The grouping shuffle is on ``client_id``; the sort happens inside each
     group's array, so no global sort is needed. Elements are shuffled, held and
@@ -102,18 +105,19 @@ def collect_client_documents(joined: DataFrame, client_accounts: DataFrame | Non
         packed = joined.select("client_id", packed_element(packed_sections(), packed_transaction()).alias("_element"))
         collected = packed.groupBy("client_id").agg(F.collect_list("_element").alias("_elements"))
     else:
-        collected = _elements_by_account(joined, client_accounts).where(F.size("_elements") > 0)
+        collected = _elements_by_account(joined, client_accounts, tasks).where(F.size("_elements") > 0)
     return collected.select("client_id", F.transform(F.sort_array("_elements"), unpacked_element).alias("clientData"))
 
 
-def _elements_by_account(joined: DataFrame, client_accounts: DataFrame) -> DataFrame:
+def _elements_by_account(joined: DataFrame, client_accounts: DataFrame, tasks: int | None) -> DataFrame:
     """``client_id`` and its packed elements, from transactions and sections that meet per client and account."""
     keys = ["client_id", "account_id"]
     rows = joined.select(*keys, packed_transaction().alias("_transaction"))
     sections = client_accounts.select(*keys, packed_sections().alias("_sections"))
     both = rows.unionByName(sections, allowMissingColumns=True)
     # Dealt out by client, both groupings find their rows in place.
-    per_account = both.repartition("client_id").groupBy(*keys).agg(
+    dealt = both.repartition("client_id") if tasks is None else both.repartition(tasks, "client_id")
+    per_account = dealt.groupBy(*keys).agg(
         F.collect_list("_transaction").alias("transactions"), F.collect_list("_sections").alias("sections")
     )
     accounts = per_account.groupBy("client_id").agg(F.collect_list(F.struct("sections", "transactions")).alias("_accounts"))

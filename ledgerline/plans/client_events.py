@@ -29,6 +29,10 @@ from ledgerline.sources.tables import BankSources, source_transactions
 from ledgerline.workspace import cut_lineage
 
 
+# Rows that a task collects into documents, on average, and holds in memory.
+ROWS_PER_TASK = 100_000
+
+
 @dataclass(frozen=True)
 class EventOptions:
     """Knobs of the event job; the defaults are the current wire format."""
@@ -67,7 +71,17 @@ def build_documents(
         return collect_documents_by_account(client_accounts, transactions)
     holders, strategy = account_holders(client_accounts)
     joined = join_account_transactions(holders, transactions, strategy)
-    return collect_client_documents(joined.where("has_transaction") if only_transactions else joined, client_accounts)
+    tasks = document_tasks(holders, sources.transactions, strategy)
+    return collect_client_documents(joined.where("has_transaction") if only_transactions else joined, client_accounts, tasks)
+
+
+def document_tasks(holders: DataFrame, transactions: DataFrame, strategy: str) -> int:
+    """How many tasks collect the documents: more for more rows, so that what a task holds does not grow with them.
+
+    Only the account ids of the transactions are read, to count those that reach a client.
+    """
+    rows = holders.count() + transactions.select("account_id").join(holders.hint(strategy), "account_id").count()
+    return max(holders.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
 
 def client_events(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators.documents import collect_client_documents
+from ledgerline.plans import client_events as plan
 from ledgerline.plans.client_events import build_documents, client_events, joined_rows, publish_once
 from ledgerline.plans.incremental import run_incremental
 from ledgerline.plans.stored_tables import upserted_documents
@@ -73,3 +74,10 @@ def test_repeated_and_null_rows_give_the_elements_of_the_joined_rows(spark, data
     assert in_order(build_documents(sources)) == in_order(collect_client_documents(joined))
     added = collect_client_documents(joined.where("has_transaction"))
     assert in_order(build_documents(sources, only_transactions=True)) == in_order(added)
+
+
+def test_more_rows_are_collected_by_more_tasks(spark, data_dir, monkeypatch):
+    """However many transactions there are, a task holds about as many; here 500 of 14,000."""
+    monkeypatch.setattr(plan, "ROWS_PER_TASK", 500)
+    documents = build_documents(read_bank_sources(spark, os.path.join(data_dir, "sf0.01")))
+    assert documents.select(F.spark_partition_id()).distinct().count() > 16
